@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import conform, dedup, facts, reports, summary
+from acadstar.operators import conform, dedup, facts, quality, reports, summary
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -87,19 +87,22 @@ def best_attempt(spark, base_dir) -> DataFrame:
 
 
 def cumulative_gpa(spark, base_dir) -> DataFrame:
-    return star(spark, base_dir).stages.cgpa
+    s = star(spark, base_dir)
+    return summary.cumulative_gpa(s.grade_facts, s.terms)
 
 
 def attempt_history(spark, base_dir) -> DataFrame:
-    return star(spark, base_dir).stages.hist
+    s = star(spark, base_dir)
+    return summary.attempt_history(s.grade_facts, s.terms)
 
 
 def conduct_rollup(spark, base_dir) -> DataFrame:
-    return star(spark, base_dir).stages.conduct
+    s = star(spark, base_dir)
+    return summary.conduct_rollup(s.conduct_facts, s.terms)
 
 
 def debt_rollup(spark, base_dir) -> DataFrame:
-    return star(spark, base_dir).stages.debt
+    return summary.debt_rollup(star(spark, base_dir).finance_facts)
 
 
 def program_credits(spark, base_dir) -> DataFrame:
@@ -170,3 +173,58 @@ def weekly_kpis(spark, base_dir) -> DataFrame:
 
 def hardest_courses(spark, base_dir) -> DataFrame:
     return reports.hardest_courses(star(spark, base_dir))
+
+
+# ------------------------------------------------------------------ quality
+
+def _raw_tables(spark, base_dir) -> dict:
+    b = bundle(spark, base_dir)
+    return {n: b[n] for n in ("student", "grade", "conduct", "finance", "registrar_summary")}
+
+
+def _rule_results(spark, base_dir) -> DataFrame:
+    return quality.run_rules(_raw_tables(spark, base_dir), quality.default_suites())
+
+
+def expect_row_count(spark, base_dir) -> DataFrame:
+    return quality.expect_row_count(_rule_results(spark, base_dir))
+
+
+def expect_not_null(spark, base_dir) -> DataFrame:
+    return quality.expect_not_null(_rule_results(spark, base_dir))
+
+
+def expect_between(spark, base_dir) -> DataFrame:
+    return quality.expect_between(_rule_results(spark, base_dir))
+
+
+def expect_in_set(spark, base_dir) -> DataFrame:
+    return quality.expect_in_set(_rule_results(spark, base_dir))
+
+
+def expect_regex(spark, base_dir) -> DataFrame:
+    return quality.expect_regex(_rule_results(spark, base_dir))
+
+
+def expect_unique(spark, base_dir) -> DataFrame:
+    return quality.expect_unique(_rule_results(spark, base_dir))
+
+
+def expect_columns(spark, base_dir) -> DataFrame:
+    return quality.expect_columns(_raw_tables(spark, base_dir), quality.default_suites())
+
+
+def run_suite(spark, base_dir) -> DataFrame:
+    return quality.suite_summary(_rule_results(spark, base_dir))
+
+
+def validate_registrar_summary(spark, base_dir) -> DataFrame:
+    return quality.registrar_summary_checks(bundle(spark, base_dir)["registrar_summary"])
+
+
+def quality_gate(spark, base_dir) -> DataFrame:
+    return quality.quality_gate(_raw_tables(spark, base_dir))
+
+
+def validate_warehouse(spark, base_dir) -> DataFrame:
+    return quality.validate_warehouse(star(spark, base_dir).summary)

@@ -17,12 +17,10 @@ from acadstar.functions.exprs import (
 )
 from acadstar.operators.dedup import keep_first, keep_last, latest_conduct
 from acadstar.policy import DEFAULT_POLICY, Policy
-from acadstar.sources.tables import ARRIVAL, Bundle, drop_arrival, with_arrival
+from acadstar.sources.tables import Bundle, first_row_per_key
 
 
-def first_by_table_order(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, the first in table order."""
-    return drop_arrival(keep_first(with_arrival(df), [key], list(ARRIVAL)))
+first_by_table_order = first_row_per_key
 
 
 def full_name(family, given):
@@ -40,13 +38,13 @@ def conform_term(term: DataFrame) -> DataFrame:
     )
 
 
-def faculty_names(faculty: DataFrame) -> DataFrame:
-    return first_by_table_order(faculty, "faculty_id").select("faculty_id", "faculty_name")
+def faculty_names(b: Bundle) -> DataFrame:
+    return b.first("faculty", "faculty_id").select("faculty_id", "faculty_name")
 
 
 def conform_instructor(b: Bundle) -> DataFrame:
-    ins = first_by_table_order(b["instructor"], "instructor_id")
-    fac = b.hint("faculty", faculty_names(b["faculty"]))
+    ins = b.first("instructor", "instructor_id")
+    fac = b.hint("faculty", faculty_names(b))
     return ins.join(fac, "faculty_id", "left").select(
         "instructor_id", full_name("family_name", "given_name").alias("full_name"), "email", "phone",
         "title", "work_status", "faculty_id", "faculty_name",
@@ -54,8 +52,8 @@ def conform_instructor(b: Bundle) -> DataFrame:
 
 
 def conform_course(b: Bundle) -> DataFrame:
-    c = first_by_table_order(b["course"], "course_id")
-    fac = b.hint("faculty", faculty_names(b["faculty"]))
+    c = b.first("course", "course_id")
+    fac = b.hint("faculty", faculty_names(b))
     return c.join(fac, "faculty_id", "left").select(
         "course_id", "subject_code", "course_name", "credits", "lecture_hours", "lab_hours",
         "suggested_term", "required", "faculty_id",
@@ -72,13 +70,13 @@ def conform_student(b: Bundle) -> DataFrame:
     deduplicated and broadcast when small, so no student row is dropped or
     repeated.
     """
-    s = first_by_table_order(b["student"], "student_id")
-    major = b.hint("major", first_by_table_order(b["major"], "major_id").select(
+    s = b.first("student", "student_id")
+    major = b.hint("major", b.first("major", "major_id").select(
         "major_id", "major_name", F.col("faculty_id").alias("m_faculty_id")))
-    fac = b.hint("faculty", faculty_names(b["faculty"]).withColumnRenamed("faculty_id", "m_faculty_id"))
-    cls = b.hint("class_group", first_by_table_order(b["class_group"], "class_id").select(
+    fac = b.hint("faculty", faculty_names(b).withColumnRenamed("faculty_id", "m_faculty_id"))
+    cls = b.hint("class_group", b.first("class_group", "class_id").select(
         "class_id", "class_name", "advisor_id"))
-    adv = b.hint("instructor", first_by_table_order(b["instructor"], "instructor_id").select(
+    adv = b.hint("instructor", b.first("instructor", "instructor_id").select(
         F.col("instructor_id").alias("advisor_id"),
         full_name("family_name", "given_name").alias("advisor_name")))
     out = (
@@ -104,19 +102,14 @@ def grade_scale(grade: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def enrollment_by_id(enrollment: DataFrame) -> DataFrame:
-    """One enrollment row per enrollment_id, so a grade join never fans out."""
-    return keep_first(enrollment, ["enrollment_id"], ["student_id", "course_id", "term_id"])
-
-
 def conform_grades(grade: DataFrame, enrollment: DataFrame, policy: Policy = DEFAULT_POLICY,
                    keep_enrollment_cols: bool = False) -> DataFrame:
     """Grades with their enrollment's keys and a recomputed letter, points and pass flag.
 
-    The join on enrollment_id is the one large shuffle; the deduplicated
-    enrollment side comes out of its aggregation already partitioned on the key.
+    enrollment_id is the enrollment table's primary key, so the join on it
+    (the one large shuffle here) never fans a grade out.
     """
-    e = enrollment_by_id(enrollment).select(
+    e = enrollment.select(
         "enrollment_id", norm_id("student_id").alias("student_id"), "course_id",
         trim_ws("term_id").alias("term_id"), "instructor_id",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acadstar.operators.conform import (
-    conform_conduct, conform_term, first_by_table_order,
+    conform_conduct, conform_term,
 )
 from acadstar.operators.conform import conform_enrollments, conform_finance, conform_grades
 from acadstar.operators.dedup import keep_first
@@ -35,7 +35,7 @@ def term_ids(b: Bundle) -> DataFrame:
 
 
 def course_credits(b: Bundle) -> DataFrame:
-    return b.hint("course", first_by_table_order(b["course"], "course_id").select("course_id", "credits"))
+    return b.hint("course", b.first("course", "course_id").select("course_id", "credits"))
 
 
 def quality_points(points, credits):

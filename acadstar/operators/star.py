@@ -65,4 +65,4 @@ class Star:
     @cached_property
     def summary(self) -> DataFrame:
         return summary.student_summary(self.students, self.grade_facts, self.conduct_facts, self.finance_facts,
-                                       self.terms, self.policy)
+                                       self.terms, self.policy, stages=self.stages)

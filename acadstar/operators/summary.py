@@ -16,26 +16,58 @@ from pyspark.sql import functions as F
 
 from acadstar.functions.exprs import gpa_band, hundredths, ratio
 from acadstar.policy import DEFAULT_POLICY, Policy
+from acadstar.session import materialize as materialize_table
 
 
 def best_attempt(gf: DataFrame) -> DataFrame:
     """Best result per student and course: independent maxima of points, total and credits."""
-    return gf.groupBy("student_id", "course_id").agg(
+    return per_course(gf, None).select(*BEST_ATTEMPT_COLUMNS)
+
+
+BEST_ATTEMPT_COLUMNS = ("student_id", "course_id", "best_points", "best_total", "credits", "passed_any",
+                        "retake_any")
+
+
+def per_course(gf: DataFrame, terms: DataFrame | None) -> DataFrame:
+    """One row per student and course carrying every measure the student stages need.
+
+    Fusing best attempt and attempt history into one aggregation reads the
+    grade facts once. Only fixed-width aggregation buffers are used, so Spark
+    runs it as a hash aggregation with a map-side partial step. The latest
+    term is tracked as its start day (term start dates are distinct) and
+    mapped back to the term id after the student-level aggregation.
+    """
+    g = gf
+    if terms is not None:
+        g = gf.join(terms.select("term_id", F.unix_date("start_date").alias("_start_day")), "term_id", "left")
+    graded = F.col("total").isNotNull()
+    aggs = [
         F.max("points").alias("best_points"),
         F.max("total").alias("best_total"),
         F.max(F.coalesce(F.col("credits"), F.lit(0))).cast("int").alias("credits"),
         F.coalesce(F.bool_or(F.col("passed")), F.lit(False)).alias("passed_any"),
         F.coalesce(F.bool_or(F.coalesce(F.col("retake"), F.lit(False))), F.lit(False)).alias("retake_any"),
-    )
+        F.coalesce(F.bool_or((F.col("retake") == F.lit(True)) & graded), F.lit(False)).alias("_retaken_graded"),
+        F.sum(F.when((F.col("retake") == F.lit(False)) & (F.col("passed") == F.lit(False)) & graded,
+                     F.coalesce(F.col("credits"), F.lit(0)).cast("long"))).alias("_first_fail"),
+    ]
+    if terms is not None:
+        aggs.append(F.max("_start_day").alias("_latest_day"))
+    return g.groupBy("student_id", "course_id").agg(*aggs)
 
 
-def cumulative_gpa(ba: DataFrame) -> DataFrame:
-    """Credit-weighted GPA on both scales over graded best attempts, with counts and pass rate."""
+CGPA_COLUMNS = ("student_id", "gpa_4", "gpa_10", "credits_registered", "credits_passed", "credits_failed",
+                "courses_registered", "courses_passed", "courses_failed", "pass_rate")
+HISTORY_COLUMNS = ("student_id", "courses_retaken", "latest_term_id", "first_fail_credits")
+
+
+def per_student(pc: DataFrame, terms: DataFrame) -> DataFrame:
+    """Cumulative GPA and attempt history per student from the per-course rows."""
     graded = F.col("best_points").isNotNull()
     cr = F.col("credits").cast("long")
     passed = graded & F.col("passed_any")
     failed = graded & ~F.col("passed_any")
-    agg = ba.groupBy("student_id").agg(
+    agg = pc.groupBy("student_id").agg(
         F.sum(F.when(graded, hundredths("best_points") * cr)).alias("_q4"),
         F.sum(F.when(graded, hundredths("best_total") * cr)).alias("_q10"),
         F.sum(F.when(graded, cr)).alias("_gc"),
@@ -45,33 +77,34 @@ def cumulative_gpa(ba: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("courses_registered"),
         F.count_if(passed).alias("courses_passed"),
         F.count_if(failed).alias("courses_failed"),
+        F.count_if(F.col("_retaken_graded")).alias("courses_retaken"),
+        F.max("_latest_day").alias("_latest_day"),
+        F.coalesce(F.sum("_first_fail"), F.lit(0)).cast("long").alias("first_fail_credits"),
     )
+    days = terms.select(F.col("term_id").alias("latest_term_id"), F.unix_date("start_date").alias("_latest_day"))
+    agg = agg.join(days, "_latest_day", "left")
     return agg.select(
         "student_id",
         ratio("_q4", F.col("_gc") * 100, 2, "decimal(3,2)").alias("gpa_4"),
         ratio("_q10", F.col("_gc") * 100, 2, "decimal(4,2)").alias("gpa_10"),
-        F.coalesce("credits_registered", F.lit(0)).cast("long").alias("credits_registered"),
-        F.col("credits_passed").cast("long").alias("credits_passed"),
-        F.col("credits_failed").cast("long").alias("credits_failed"),
+        F.col("credits_registered").cast("long"),
+        F.col("credits_passed").cast("long"),
+        F.col("credits_failed").cast("long"),
         F.col("courses_registered").cast("long"), F.col("courses_passed").cast("long"),
         F.col("courses_failed").cast("long"),
         ratio(F.col("credits_passed") * 100, "_gc", 2, "decimal(5,2)").alias("pass_rate"),
+        F.col("courses_retaken").cast("long"), "latest_term_id", "first_fail_credits",
     )
 
 
+def cumulative_gpa(gf: DataFrame, terms: DataFrame) -> DataFrame:
+    """Credit-weighted GPA on both scales over graded best attempts, with counts and pass rate."""
+    return per_student(per_course(gf, terms), terms).select(*CGPA_COLUMNS)
+
+
 def attempt_history(gf: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct graded retaken courses, latest term (by start date) and first-attempt failed credits."""
-    t = terms.select("term_id", "start_date")
-    g = gf.join(t, "term_id", "left")
-    graded = F.col("total").isNotNull()
-    return g.groupBy("student_id").agg(
-        F.count_distinct(F.when((F.col("retake") == F.lit(True)) & graded, F.col("course_id"))).alias(
-            "courses_retaken"),
-        F.max_by("term_id", "start_date").alias("latest_term_id"),
-        F.coalesce(F.sum(F.when((F.col("retake") == F.lit(False)) & (F.col("passed") == F.lit(False)) & graded,
-                                F.coalesce(F.col("credits"), F.lit(0)).cast("long"))), F.lit(0)).cast("long").alias(
-            "first_fail_credits"),
-    )
+    return per_student(per_course(gf, terms), terms).select(*HISTORY_COLUMNS)
 
 
 def conduct_rollup(cf: DataFrame, terms: DataFrame) -> DataFrame:
@@ -167,9 +200,7 @@ SUMMARY_COLUMNS = (
 
 @dataclass
 class SummaryStages:
-    best: DataFrame
-    cgpa: DataFrame
-    hist: DataFrame
+    students: DataFrame   # per-student GPA and attempt history
     conduct: DataFrame
     debt: DataFrame
     program: DataFrame
@@ -177,13 +208,20 @@ class SummaryStages:
 
 
 def summary_stages(students: DataFrame, gf: DataFrame, cf: DataFrame, ff: DataFrame, terms: DataFrame,
-                   policy: Policy = DEFAULT_POLICY) -> SummaryStages:
-    best = best_attempt(gf)
-    cgpa = cumulative_gpa(best)
-    hist = attempt_history(gf, terms)
-    prog = program_credits(students, cgpa, policy)
-    return SummaryStages(best, cgpa, hist, conduct_rollup(cf, terms), debt_rollup(ff), prog,
-                         degree_class(students, cgpa, hist, prog, policy))
+                   policy: Policy = DEFAULT_POLICY, materialize: bool = True) -> SummaryStages:
+    """The summary's inputs, each aggregated per student (or per major) before any join.
+
+    With `materialize`, the per-student GPA table is written once to the
+    shared checkpoint folder: it feeds both the programme-size estimate and the
+    final join, and writing it keeps the grade-fact join from being
+    computed twice and cuts the lineage a lost executor would replay.
+    """
+    ps = per_student(per_course(gf, terms), terms)
+    if materialize:
+        ps = materialize_table(ps, "per-student")
+    prog = program_credits(students, ps, policy)
+    return SummaryStages(ps, conduct_rollup(cf, terms), debt_rollup(ff), prog,
+                         degree_class(students, ps, ps, prog, policy))
 
 
 def risk_of(gpa, has_debt, policy: Policy = DEFAULT_POLICY):
@@ -196,12 +234,11 @@ def risk_of(gpa, has_debt, policy: Policy = DEFAULT_POLICY):
 
 
 def student_summary(students: DataFrame, gf: DataFrame, cf: DataFrame, ff: DataFrame, terms: DataFrame,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                    policy: Policy = DEFAULT_POLICY, stages: SummaryStages | None = None) -> DataFrame:
     """One row per current student: GPA, standing, credits, conduct, debt, risk and degree class."""
-    st = summary_stages(students, gf, cf, ff, terms, policy)
+    st = stages or summary_stages(students, gf, cf, ff, terms, policy)
     j = (students.select("student_id")
-         .join(st.cgpa, "student_id", "left")
-         .join(st.hist, "student_id", "left")
+         .join(st.students, "student_id", "left")
          .join(st.conduct, "student_id", "left")
          .join(st.debt, "student_id", "left")
          .join(st.degree, "student_id", "left"))

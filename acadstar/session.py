@@ -46,3 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/acadstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write `df` as Parquet under a fresh folder in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    replaying the upstream joins) and computes the input exactly once, which
+    `DataFrame.checkpoint()` does not guarantee without also caching it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

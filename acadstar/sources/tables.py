@@ -114,6 +114,12 @@ def drop_arrival(df: DataFrame) -> DataFrame:
     return df.drop(*ARRIVAL)
 
 
+def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, the first in table order."""
+    from acadstar.operators.dedup import keep_first
+    return drop_arrival(keep_first(with_arrival(df), [key], list(ARRIVAL)))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
@@ -173,6 +179,13 @@ class Bundle(Mapping):
         table's row count is under the bound; otherwise the join shuffles."""
         return F.broadcast(df) if self._lookup_sizes().get(name, False) else df
 
+    def first(self, name: str, key: str) -> DataFrame:
+        """Table `name` with one row per `key`, the first in table order (built once per bundle)."""
+        memo = self.__dict__.setdefault("_firsts", {})
+        if (name, key) not in memo:
+            memo[(name, key)] = first_row_per_key(self._frames[name], key)
+        return memo[(name, key)]
+
     def is_small(self, name: str) -> bool:
         return self._lookup_sizes().get(name, False)
 
