@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import conform, dedup, facts, quality, reports, summary
+from acadstar.operators import audit, conform, dedup, facts, quality, reports, summary
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -228,3 +228,53 @@ def quality_gate(spark, base_dir) -> DataFrame:
 
 def validate_warehouse(spark, base_dir) -> DataFrame:
     return quality.validate_warehouse(star(spark, base_dir).summary)
+
+
+# ------------------------------------------------------------------ audits
+
+def audit_orphan_students(spark, base_dir) -> DataFrame:
+    return audit.audit_orphan_students(bundle(spark, base_dir))
+
+
+def audit_unenrolled_terms(spark, base_dir) -> DataFrame:
+    return audit.audit_unenrolled_terms(bundle(spark, base_dir))
+
+
+def audit_post_dropout(spark, base_dir) -> DataFrame:
+    return audit.audit_post_dropout(bundle(spark, base_dir))
+
+
+def audit_finance(spark, base_dir) -> DataFrame:
+    return audit.audit_finance(bundle(spark, base_dir))
+
+
+def audit_conduct(spark, base_dir) -> DataFrame:
+    return audit.audit_conduct(bundle(spark, base_dir))
+
+
+def audit_feed_counts(spark, base_dir) -> DataFrame:
+    return audit.audit_feed_counts(bundle(spark, base_dir))
+
+
+def audit_id_format(spark, base_dir) -> DataFrame:
+    return audit.audit_id_format(bundle(spark, base_dir))
+
+
+def audit_gpa_by_status(spark, base_dir) -> DataFrame:
+    return audit.audit_gpa_by_status(bundle(spark, base_dir))
+
+
+def audit_duplicates(spark, base_dir) -> DataFrame:
+    return audit.audit_duplicates(bundle(spark, base_dir))
+
+
+def audit_grade_values(spark, base_dir) -> DataFrame:
+    return audit.audit_grade_values(bundle(spark, base_dir))
+
+
+def audit_report(spark, base_dir) -> DataFrame:
+    return audit.audit_report(bundle(spark, base_dir))
+
+
+def audit_constraints(spark, base_dir) -> DataFrame:
+    return audit.audit_constraints(bundle(spark, base_dir))
