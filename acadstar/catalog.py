@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import audit, conform, dedup, facts, quality, reports, summary
+from acadstar.operators import audit, conform, dedup, facts, quality, reports, rules, summary
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -278,3 +278,29 @@ def audit_report(spark, base_dir) -> DataFrame:
 
 def audit_constraints(spark, base_dir) -> DataFrame:
     return audit.audit_constraints(bundle(spark, base_dir))
+
+
+# ------------------------------------------------------------------ academic and billing rules
+
+def scholarship_allocation(spark, base_dir) -> DataFrame:
+    return rules.scholarship_allocation(star(spark, base_dir))
+
+
+def running_standing(spark, base_dir) -> DataFrame:
+    return rules.running_standing(star(spark, base_dir))
+
+
+def retake_backlog(spark, base_dir) -> DataFrame:
+    return rules.retake_backlog(star(spark, base_dir))
+
+
+def tuition_billing(spark, base_dir) -> DataFrame:
+    return rules.tuition_billing(star(spark, base_dir))
+
+
+def rebuild_registrar_summary(spark, base_dir) -> DataFrame:
+    return rules.rebuild_registrar_summary(star(spark, base_dir))
+
+
+def registrar_reconcile(spark, base_dir) -> DataFrame:
+    return rules.registrar_reconcile(star(spark, base_dir))
