@@ -8,6 +8,8 @@ points a scheduler or notebook calls; the operators they compose live in
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,3 +306,87 @@ def rebuild_registrar_summary(spark, base_dir) -> DataFrame:
 
 def registrar_reconcile(spark, base_dir) -> DataFrame:
     return rules.registrar_reconcile(star(spark, base_dir))
+
+
+# ------------------------------------------------------------------ warehouse jobs
+
+SNAPSHOT_RUN_ID = "2025-06-01_02-00"
+
+
+def _fresh_warehouse(spark, purpose: str):
+    from acadstar.plans.warehouse import Warehouse
+    from acadstar.session import run_dir
+    root = run_dir(spark, purpose)
+    return Warehouse(spark, f"{root}/warehouse"), f"{root}/zones"
+
+
+def full_load(spark, base_dir) -> DataFrame:
+    """Daily full run into an empty warehouse, gate recorded but not enforced; per-table row counts."""
+    from acadstar.plans import jobs
+    wh, zones = _fresh_warehouse(spark, "full-load")
+    jobs.full_load(spark, bundle(spark, base_dir), wh, zones, enforce_gate=False)
+    return wh.counts()
+
+
+def resume_from_snapshot(spark, base_dir) -> DataFrame:
+    """A full run stopped after its raw snapshot, resumed from the latest snapshot; per-table row counts."""
+    from acadstar.plans import jobs
+    wh, zones = _fresh_warehouse(spark, "resume")
+    jobs.full_load(spark, bundle(spark, base_dir), wh, zones, run_id=SNAPSHOT_RUN_ID, stop_after_snapshot=True)
+    jobs.resume_from_snapshot(spark, wh, zones, enforce_gate=False)
+    return wh.counts()
+
+
+def snapshot_roundtrip(spark, base_dir) -> DataFrame:
+    """Write the raw bundle under a run id and read every table back; per-table equality report."""
+    from acadstar.session import run_dir
+    from acadstar.sources import snapshots
+    from acadstar.sources.tables import ALL_TABLES
+    zone = f"{run_dir(spark, 'snapshot')}/raw"
+    b = bundle(spark, base_dir)
+    frames = {n: b[n] for n in ALL_TABLES}
+    snapshots.write_snapshot(frames, zone, SNAPSHOT_RUN_ID)
+    _, back = snapshots.read_snapshot(spark, zone, ALL_TABLES, SNAPSHOT_RUN_ID)
+    return snapshots.roundtrip_report(frames, back)
+
+
+def _fact_after_loads(spark, base_dir, name: str, loads: int = 2) -> DataFrame:
+    from acadstar.plans import jobs
+    wh, _ = _fresh_warehouse(spark, name)
+    s = star(spark, base_dir)
+    log = jobs.RunLog(name)
+    jobs.load_dimensions(wh, jobs.dimension_batches(s), date(2025, 6, 1), log)
+    for _ in range(loads):
+        jobs.load_facts(wh, {name: jobs.fact_batches(s)[name]}, log)
+    return wh.read(name)
+
+
+def upsert_fact_conduct(spark, base_dir) -> DataFrame:
+    """The conduct fact table after loading the same feed twice (the second load changes nothing)."""
+    return _fact_after_loads(spark, base_dir, "fact_conduct").select(
+        "student_id", "term_id", "conduct_score", "conduct_label", "scholarship_type", "scholarship_amount",
+        "discipline_type", "discipline_reason", "has_scholarship", "disciplined")
+
+
+def upsert_fact_finance(spark, base_dir) -> DataFrame:
+    """The finance fact table after loading the same records twice."""
+    return _fact_after_loads(spark, base_dir, "fact_finance").select(
+        "student_id", "term_id", "amount_due", "amount_paid", "balance", "has_waiver", "waiver_reason",
+        "waiver_amount", "last_payment_date", "has_balance")
+
+
+# ------------------------------------------------------------------ extraction
+
+SLICE_TERM = "HK2-2024-25"
+
+
+def extract_term_slice(spark, base_dir) -> DataFrame:
+    """Row counts of one term's slice: reference tables, that term's enrollments and grades, its feed files."""
+    from acadstar.sources import registrar
+    return registrar.slice_counts(registrar.extract_term_slice(bundle(spark, base_dir), SLICE_TERM))
+
+
+def read_registrar_tables(spark, base_dir) -> DataFrame:
+    """Full scan of the ten registrar tables from their exports; row count per table."""
+    from acadstar.sources import registrar
+    return registrar.slice_counts(registrar.read_registrar_tables(spark, base_dir))

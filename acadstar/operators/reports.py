@@ -271,7 +271,8 @@ def warning_followup(s: Star) -> DataFrame:
     )
 
 
-def weekly_kpis(s: Star, summary: DataFrame | None = None, statuses: DataFrame | None = None) -> DataFrame:
+def weekly_kpis(s: Star, summary: DataFrame | None = None, statuses: DataFrame | None = None,
+                grade_facts: DataFrame | None = None) -> DataFrame:
     """One row: warned, scholarship-ready and high-risk active students, downgrades and pass %."""
     p = s.policy
     sm = summary if summary is not None else s.summary
@@ -287,7 +288,8 @@ def weekly_kpis(s: Star, summary: DataFrame | None = None, statuses: DataFrame |
         F.count_if(active & F.col("risk").isin(p.risk_labels[0], p.risk_labels[1])).alias(kpis[2]),
         F.count_if(F.coalesce(F.col("downgraded"), F.lit(False))).alias(kpis[3]),
     ).select(*kpis, F.lit(None).cast("long").alias("_n"), F.lit(None).cast("long").alias("_p"))
-    graded = s.grade_facts.filter(F.col("total").isNotNull()).agg(
+    gf = grade_facts if grade_facts is not None else s.grade_facts
+    graded = gf.filter(F.col("total").isNotNull()).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("passed")).alias("_p"))
     # Two one-row aggregates stacked and folded into one row (no cross join).
     both = counts.unionByName(graded, allowMissingColumns=True).agg(
