@@ -298,6 +298,45 @@ def weekly_kpis(s: Star, summary: DataFrame | None = None, statuses: DataFrame |
     return both.select(*kpis, pct.alias("pass_pct"))
 
 
+# Reference SQL (DuckDB, raw tables as views) for the hardest-courses report: an
+# independent statement of the same rule, used by the tests.
+HARDEST_COURSES_SQL = """
+WITH e AS (
+  SELECT enrollment_id, upper(trim(student_id, ' 	')) AS student_id, course_id,
+         trim(term_id, ' 	') AS term_id
+  FROM enrollment
+), g AS (
+  SELECT gr.grade_id, e.enrollment_id, e.student_id, e.course_id, e.term_id,
+         coalesce(gr.total,
+                  CASE WHEN gr.attendance IS NOT NULL AND gr.homework IS NOT NULL AND gr.midterm IS NOT NULL
+                            AND gr.final_exam IS NOT NULL
+                       THEN round(0.1 * gr.attendance + 0.1 * gr.homework + 0.2 * gr.midterm
+                                  + 0.6 * gr.final_exam, 2) END) AS total
+  FROM grade gr JOIN e USING (enrollment_id)
+), f AS (
+  SELECT g.*, row_number() OVER (PARTITION BY student_id, course_id, term_id
+                                 ORDER BY enrollment_id, grade_id) AS rn
+  FROM g
+  WHERE student_id IN (SELECT student_id FROM student)
+    AND course_id IN (SELECT course_id FROM course)
+    AND term_id IN (SELECT term_id FROM term)
+), graded AS (
+  SELECT c.course_name, f.total >= 4.00 AS passed
+  FROM f JOIN (SELECT DISTINCT course_id, course_name FROM course) c USING (course_id)
+  WHERE f.rn = 1 AND f.total IS NOT NULL
+), per_name AS (
+  SELECT course_name, count(*) AS n, count(*) FILTER (WHERE NOT passed) AS fails
+  FROM graded GROUP BY course_name HAVING count(*) >= 20
+), rated AS (
+  SELECT course_name, CAST(((2 * fails * 1000 + n) // (2 * n)) AS DECIMAL(18, 0)) * 0.1 AS fail_pct
+  FROM per_name
+)
+SELECT CAST(row_number() OVER (ORDER BY fail_pct DESC, course_name) AS INTEGER) AS place,
+       course_name, CAST(fail_pct AS DECIMAL(4, 1)) AS fail_pct
+FROM rated ORDER BY fail_pct DESC, course_name LIMIT 5
+"""
+
+
 def hardest_courses(s: Star, top: int = 5, min_attempts: int = 20) -> DataFrame:
     """Top course names by fail percentage among names with enough graded attempts."""
     names = s.courses.select("course_id", "course_name")
