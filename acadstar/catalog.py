@@ -390,3 +390,39 @@ def read_registrar_tables(spark, base_dir) -> DataFrame:
     """Full scan of the ten registrar tables from their exports; row count per table."""
     from acadstar.sources import registrar
     return registrar.slice_counts(registrar.read_registrar_tables(spark, base_dir))
+
+
+# ------------------------------------------------------------------ monitoring
+
+def metric_alerts(spark, base_dir) -> DataFrame:
+    """Runs of 'error' samples above 100 held for at least 60 seconds, per label, over the events table."""
+    from acadstar.operators.monitoring import AlertRule, events_as_samples
+    from acadstar.operators.monitoring import metric_alerts as alerts
+    from acadstar.sources.tables import table_path
+    events = spark.read.parquet(table_path(base_dir, "events"))
+    return alerts(events_as_samples(events), AlertRule("error", ">", 100.0, 60))
+
+
+def run_metrics(spark, base_dir) -> DataFrame:
+    """Metrics of one extraction and gate run: rows extracted per table, rules per suite, status."""
+    import datetime as _dt
+    b = bundle(spark, base_dir)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_id = now.strftime("%Y-%m-%d_%H-%M")
+    counts = None
+    for t in ("student", "enrollment", "grade", "conduct", "finance"):
+        c = b[t].agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+            F.lit("rows_extracted").alias("metric"), F.lit(t).alias("label"), "value")
+        counts = c if counts is None else counts.unionByName(c)
+    gate = quality.quality_gate(_raw_tables(spark, base_dir))
+    rules_rows = gate.select(F.inline(F.array(
+        F.struct(F.lit("rules_evaluated").alias("metric"), F.col("suite").alias("label"),
+                 F.col("evaluated").cast("double").alias("value")),
+        F.struct(F.lit("rules_passed").alias("metric"), F.col("suite").alias("label"),
+                 F.col("passed").cast("double").alias("value")),
+        F.struct(F.lit("rules_failed").alias("metric"), F.col("suite").alias("label"),
+                 F.col("failed").cast("double").alias("value")))))
+    status = gate.filter(F.col("suite") == "all").select(
+        F.lit("run_status").alias("metric"), F.col("status").alias("label"), F.lit(1.0).alias("value"))
+    return counts.unionByName(rules_rows).unionByName(status).select(
+        F.lit(run_id).alias("run_id"), F.lit(now).cast("timestamp_ntz").alias("ts"), "metric", "label", "value")
