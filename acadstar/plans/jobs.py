@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import conform, facts, merge, quality, reports, summary
+from acadstar.operators import conform, merge, quality, reports, summary
 from acadstar.operators.star import Star
 from acadstar.plans.warehouse import FACT_TABLES, EmptyTermError, Warehouse
 from acadstar.policy import DEFAULT_POLICY, Policy

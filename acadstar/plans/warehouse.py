@@ -13,7 +13,6 @@ the same job reads, and publish only after a write has succeeded.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +122,3 @@ class Warehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-
-def local_root(path: str) -> str:
-    return os.path.abspath(path) if "://" not in path else path
