@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from acadstar.llm.text import byte_steps
 
@@ -185,7 +186,7 @@ def round_trip_batches(batches: Iterator[pa.RecordBatch], rank_file: bytes, keys
 
 def encode(docs: DataFrame, rank_file: bytes, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Token ids of every whole text: `keys` and token_ids array<int>. Null and empty texts have no ids."""
-    schema = docs.select(*keys).schema.add("token_ids", "array<int>")
+    schema = docs.select(*keys).schema.add("token_ids", ArrayType(IntegerType()))
     return docs.select(*keys, "text").mapInArrow(
         lambda b: round_trip_batches(b, rank_file, list(keys), True, False), schema)
 
@@ -199,7 +200,7 @@ def decode(tokens: DataFrame, rank_file: bytes, keys: tuple[str, ...] = ("doc_id
 
 def encode_and_decode(docs: DataFrame, rank_file: bytes, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Both directions in one pass over the texts: `keys`, token_ids and the bytes decoded from them."""
-    schema = docs.select(*keys).schema.add("token_ids", "array<int>").add("decoded", "binary")
+    schema = docs.select(*keys).schema.add("token_ids", ArrayType(IntegerType())).add("decoded", "binary")
     return docs.select(*keys, "text").mapInArrow(
         lambda b: round_trip_batches(b, rank_file, list(keys), True, True), schema)
 
