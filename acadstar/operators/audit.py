@@ -62,7 +62,7 @@ def cohort_sequences(b: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def audit_post_dropout(b: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Dropped students with feed rows in a regular term of their cohort after their last enrollment."""
-    seq = F.broadcast(cohort_sequences(b, policy))
+    seq = cohort_sequences(b, policy)
     dropped = b["student"].filter(F.col("status") == F.lit(policy.dropped_status)).select("student_id", "cohort")
     enrolled = b["enrollment"].select("student_id", "term_id").join(dropped, "student_id").join(
         seq, ["cohort", "term_id"]).groupBy("student_id").agg(F.max("position").alias("last"))

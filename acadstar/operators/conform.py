@@ -44,7 +44,7 @@ def faculty_names(b: Bundle) -> DataFrame:
 
 def conform_instructor(b: Bundle) -> DataFrame:
     ins = b.first("instructor", "instructor_id")
-    fac = b.hint("faculty", faculty_names(b))
+    fac = faculty_names(b)
     return ins.join(fac, "faculty_id", "left").select(
         "instructor_id", full_name("family_name", "given_name").alias("full_name"), "email", "phone",
         "title", "work_status", "faculty_id", "faculty_name",
@@ -53,7 +53,7 @@ def conform_instructor(b: Bundle) -> DataFrame:
 
 def conform_course(b: Bundle) -> DataFrame:
     c = b.first("course", "course_id")
-    fac = b.hint("faculty", faculty_names(b))
+    fac = faculty_names(b)
     return c.join(fac, "faculty_id", "left").select(
         "course_id", "subject_code", "course_name", "credits", "lecture_hours", "lab_hours",
         "suggested_term", "required", "faculty_id",
@@ -71,14 +71,14 @@ def conform_student(b: Bundle) -> DataFrame:
     repeated.
     """
     s = b.first("student", "student_id")
-    major = b.hint("major", b.first("major", "major_id").select(
-        "major_id", "major_name", F.col("faculty_id").alias("m_faculty_id")))
-    fac = b.hint("faculty", faculty_names(b).withColumnRenamed("faculty_id", "m_faculty_id"))
-    cls = b.hint("class_group", b.first("class_group", "class_id").select(
-        "class_id", "class_name", "advisor_id"))
-    adv = b.hint("instructor", b.first("instructor", "instructor_id").select(
+    major = b.first("major", "major_id").select(
+        "major_id", "major_name", F.col("faculty_id").alias("m_faculty_id"))
+    fac = faculty_names(b).withColumnRenamed("faculty_id", "m_faculty_id")
+    cls = b.first("class_group", "class_id").select(
+        "class_id", "class_name", "advisor_id")
+    adv = b.first("instructor", "instructor_id").select(
         F.col("instructor_id").alias("advisor_id"),
-        full_name("family_name", "given_name").alias("advisor_name")))
+        full_name("family_name", "given_name").alias("advisor_name"))
     out = (
         s.join(major, "major_id", "left")
         .join(fac, "m_faculty_id", "left")

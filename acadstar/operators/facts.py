@@ -31,11 +31,11 @@ def student_ids(b: Bundle) -> DataFrame:
 
 
 def term_ids(b: Bundle) -> DataFrame:
-    return b.hint("term", b["term"].select("term_id").distinct())
+    return b["term"].select("term_id").distinct()
 
 
 def course_credits(b: Bundle) -> DataFrame:
-    return b.hint("course", b.first("course", "course_id").select("course_id", "credits"))
+    return b.first("course", "course_id").select("course_id", "credits")
 
 
 def quality_points(points, credits):
@@ -70,7 +70,7 @@ ENROLLMENT_FACT_COLUMNS = (
 
 def enrollment_facts_from(conformed: DataFrame, b: Bundle) -> DataFrame:
     """Resolve conformed enrollments; an unknown or NULL instructor keeps the row with NULL."""
-    inst = b.hint("instructor", b["instructor"].select(F.col("instructor_id").alias("known_instructor")).distinct())
+    inst = b["instructor"].select(F.col("instructor_id").alias("known_instructor")).distinct()
     e = conformed.join(term_ids(b), "term_id", "left_semi").join(course_credits(b), "course_id", "inner")
     e = e.join(inst, F.col("instructor_id") == F.col("known_instructor"), "left")
     e = e.join(student_ids(b), "student_id", "left_semi")
@@ -113,4 +113,4 @@ def finance_facts(b: Bundle) -> DataFrame:
 
 def term_dim(b: Bundle) -> DataFrame:
     """Term attributes, deduplicated, hinted for broadcast after the size check."""
-    return b.hint("term", conform_term(b["term"]))
+    return conform_term(b["term"])

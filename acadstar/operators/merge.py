@@ -13,27 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acadstar.functions.exprs import trim_ws
+from acadstar.session import materialize
 
-KEY_BUCKETS = 64
 
-
-def assign_keys(new_rows: DataFrame, natural: list[str], key: str, start: Column | int, buckets: int = KEY_BUCKETS
-                ) -> DataFrame:
+def assign_keys(new_rows: DataFrame, natural: list[str], key: str, start: int) -> DataFrame:
     """Give `new_rows` surrogate keys start+1, start+2, … in natural-key order.
 
     The rank is computed without a global window: rows are range-partitioned
-    on the natural key, each bucket numbers its own rows, and a tiny table of
-    bucket sizes gives each bucket its offset. The bucketed rows are written
-    once by the caller's staging when they are reused."""
-    r = new_rows.repartitionByRange(buckets, *natural).withColumn("_bucket", F.spark_partition_id())
-    sizes = r.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = r.withColumn("_i", F.row_number().over(Window.partitionBy("_bucket").orderBy(*natural)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = ranked.join(F.broadcast(offsets.select("_bucket", "_off")), "_bucket").withColumn(
-        key, (start_col + F.col("_off") + F.col("_i")).cast("long"))
-    return out.drop("_bucket", "_off", "_i")
+    on the natural key, each part numbers its own rows, and a small table of
+    part sizes gives each part its offset. The parts are written once and both
+    sizes and ranks are read from that copy: range bounds are sampled, so
+    partitioning twice could put a row in two different parts."""
+    r = materialize(new_rows.repartitionByRange(*natural).withColumn("_part", F.spark_partition_id()), "new-keys")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = r.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked = r.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(*natural)))
+    return ranked.join(offsets, "_part").withColumn(
+        key, (F.lit(start) + F.col("_off") + F.col("_i")).cast("long")).drop("_part", "_off", "_i")
 
 
 def max_key(df: DataFrame, key: str) -> int:

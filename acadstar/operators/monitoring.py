@@ -44,15 +44,13 @@ def metric_alerts(samples: DataFrame, rule: AlertRule) -> DataFrame:
     w = Window.partitionBy("metric", "label").orderBy("ts", "seq")
     s = s.withColumn("_breaks", F.sum(F.when(~F.col("_ok"), 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = s.filter("_ok").groupBy("metric", "label", "_breaks").agg(
-        F.min("ts").alias("run_start"), F.max("ts").alias("run_end"), F.count(F.lit(1)).alias("samples"))
     hold = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(rule.hold_seconds))
-    firing = runs.filter(F.col("run_end") >= F.col("run_start") + hold)
-    at = s.filter("_ok").join(firing.select("metric", "label", "_breaks", "run_start"),
-                              ["metric", "label", "_breaks"]).filter(F.col("ts") >= F.col("run_start") + hold)
-    first = at.groupBy("metric", "label", "_breaks").agg(F.min("ts").alias("fires_at"))
-    return firing.join(first, ["metric", "label", "_breaks"]).select(
-        "metric", "label", "run_start", "fires_at", "run_end", F.col("samples").cast("long"))
+    run = ["metric", "label", "_breaks"]
+    held = s.filter("_ok").withColumn("run_start", F.min("ts").over(Window.partitionBy(*run)))
+    return held.groupBy(*run, "run_start").agg(
+        F.min(F.when(F.col("ts") >= F.col("run_start") + hold, F.col("ts"))).alias("fires_at"),
+        F.max("ts").alias("run_end"), F.count(F.lit(1)).alias("samples")).filter("fires_at IS NOT NULL").select(
+        "metric", "label", "run_start", "fires_at", "run_end", "samples")
 
 
 def run_metrics_frame(spark, rows) -> DataFrame:

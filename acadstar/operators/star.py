@@ -29,11 +29,11 @@ class Star:
 
     @cached_property
     def courses(self) -> DataFrame:
-        return self.b.hint("course", conform.conform_course(self.b))
+        return conform.conform_course(self.b)
 
     @cached_property
     def instructors(self) -> DataFrame:
-        return self.b.hint("instructor", conform.conform_instructor(self.b))
+        return conform.conform_instructor(self.b)
 
     @cached_property
     def terms(self) -> DataFrame:

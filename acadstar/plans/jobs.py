@@ -115,38 +115,51 @@ def keyed(batch: DataFrame, dim_student: DataFrame, source: str, loaded_at: _dt.
 
 def load_facts(wh: Warehouse, batches: dict[str, DataFrame], log: RunLog, replace_terms: list[str] | None = None,
                allow_empty: bool = False) -> None:
-    """Upsert each fact batch into the term partitions it touches.
-
-    With `replace_terms`, those terms' partitions are rebuilt from the batch
-    alone (the previous rows of the term are dropped) and every other term is
-    left as it is. An empty batch for a replaced term fails unless
-    `allow_empty` is set."""
+    """Upsert each fact batch into the term partitions it touches, or replace whole terms (`replace_terms`)."""
     dim = wh.read("dim_student")
     loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    for name, batch in batches.items():
-        grain, updates, source = FACT_SPECS[name]
-        b = keyed(batch, dim, source, loaded_at)
-        if replace_terms is not None:
-            b = b.filter(F.col("term_id").isin(replace_terms))
-            present = {r[0] for r in b.select("term_id").distinct().collect()}
-            missing = [t for t in replace_terms if t not in present]
-            if missing and not allow_empty:
-                raise EmptyTermError(f"{name}: no rows for {missing}; pass allow_empty to empty them")
-            staged = wh.stage(name, b, log.run_id)
-            if not staged.isEmpty():
-                wh.replace_partitions(name, staged)
-            for t in missing:
-                if wh.exists(name):
-                    wh.empty_partition(name, t)
-            continue
+    rows = {name: keyed(batch, dim, FACT_SPECS[name][2], loaded_at) for name, batch in batches.items()}
+    if replace_terms is not None:
+        replace_term_facts(wh, rows, log, replace_terms, allow_empty)
+        return
+    for name, b in rows.items():
+        grain, updates, _ = FACT_SPECS[name]
         if wh.exists(name):
             touched = [r[0] for r in b.select("term_id").distinct().collect()]
             current = wh.read(name).filter(F.col("term_id").isin(touched))
-            merged = merge.upsert(current, b.select(*current.columns), grain, updates)
-        else:
-            merged = b
-        staged = wh.stage(name, merged, log.run_id)
-        wh.replace_partitions(name, staged)
+            b = merge.upsert(current, b.select(*current.columns), grain, updates)
+        wh.replace_partitions(name, wh.stage(name, b, log.run_id))
+
+
+def replace_term_facts(wh: Warehouse, rows: dict[str, DataFrame], log: RunLog, terms: list[str], allow_empty: bool
+                       ) -> None:
+    """Rebuild the partitions of `terms` from the batch alone, and add late rows of other terms.
+
+    All tables are staged and checked before the first one changes, so a
+    refused reload leaves every old row in place. A late row is one of another
+    term whose key the warehouse lacks; it is added without rewriting that
+    term. A term without rows fails unless `allow_empty` is set."""
+    inside = F.col("term_id").isin(terms)
+    staged, late, missing = {}, {}, {}
+    for name, b in rows.items():
+        staged[name] = wh.stage(name, b, log.run_id)
+        present = {r[0] for r in staged[name].filter(inside).select("term_id").distinct().collect()}
+        missing[name] = [t for t in terms if t not in present]
+        if missing[name] and not allow_empty:
+            raise EmptyTermError(f"{name}: no rows for {missing[name]}; pass allow_empty to empty them")
+        others = staged[name].filter(~inside)
+        if wh.exists(name):
+            grain = FACT_SPECS[name][0]
+            others = others.join(wh.read(name).select(*grain), grain, "left_anti").select(*staged[name].columns)
+        late[name] = wh.stage(f"{name}-late", others, log.run_id)
+    for name, b in staged.items():
+        if len(missing[name]) < len(terms):
+            wh.replace_partitions(name, b.filter(inside))
+        for t in missing[name]:
+            if wh.exists(name):
+                wh.empty_partition(name, t)
+        if not late[name].isEmpty():
+            wh.append(name, late[name])
 
 
 # ------------------------------------------------------------------ summary

@@ -3,9 +3,10 @@
 Without a table format, writes follow two rules: never overwrite a path that
 the same job reads, and publish only after a write has succeeded.
 
-* Dimensions and the summary are versioned: each write goes to a new
-  `v=<n>` folder and a one-line pointer file is replaced afterwards, so
-  readers see the old version until the new one is complete.
+* Dimensions and the summary are versioned: each write goes to a folder of
+  its own. Spark leaves its _SUCCESS marker there last, and readers take the
+  newest version that has one, so a write that broke off is never seen and
+  never in the way.
 * Facts are partitioned by `term_id`. A load stages its result, then
   replaces only the touched term partitions with Spark's dynamic partition
   overwrite, whose commit swaps partitions only when the job succeeds.
@@ -46,15 +47,13 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     # ---------------------------------------------------------------- versions
-    def _pointer(self, name: str) -> str:
-        return f"{self.path(name)}/_current"
-
-    def current_version(self, name: str) -> int | None:
-        ptr = self._pointer(name)
-        if not _exists(self.spark, ptr):
-            return None
-        row = self.spark.read.text(ptr).first()
-        return int(row[0]) if row else None
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        """Number and path of every complete version of a table, oldest first."""
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+        found = [(int(n[1:].split("-")[0]), f"{self.path(name)}/{n}") for n in names if n.startswith("v")]
+        return sorted(v for v in found if _exists(self.spark, f"{v[1]}/_SUCCESS"))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The published rows of a table; an empty frame (with `schema`) before the first load."""
@@ -63,9 +62,9 @@ class Warehouse:
             if _exists(self.spark, path):
                 return self.spark.read.parquet(path)
         else:
-            v = self.current_version(name)
-            if v is not None:
-                return self.spark.read.parquet(f"{self.path(name)}/v={v}")
+            versions = self._versions(name)
+            if versions:
+                return self.spark.read.parquet(versions[-1][1])
         schema = schema or self._schemas.get(name)
         if schema is None:
             raise KeyError(f"{name} has not been loaded and no schema was given")
@@ -74,14 +73,12 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         if name in FACT_TABLES:
             return _exists(self.spark, self.path(name))
-        return self.current_version(name) is not None
+        return bool(self._versions(name))
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version of a dimension or the summary, then point readers at it."""
-        v = (self.current_version(name) or 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/v={v}")
-        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(name))
+        """Write the next version of a dimension or the summary; readers see it once it is complete."""
+        number = max((n for n, _ in self._versions(name)), default=0) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/v{number}-{uuid.uuid4().hex[:8]}")
         self._schemas[name] = df.schema
         return self.read(name)
 
@@ -98,6 +95,10 @@ class Warehouse:
          .parquet(self.path(name)))
         self._schemas[name] = df.schema
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the term partitions they belong to; the files there stay."""
+        df.write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
+
     def empty_partition(self, name: str, term_id: str) -> None:
         """Leave one term partition with no rows (used only when emptying a term is allowed).
 

@@ -83,9 +83,6 @@ ARRIVAL_FILE = "_src_file"
 ARRIVAL_ROW = "_src_row"
 ARRIVAL = (ARRIVAL_FILE, ARRIVAL_ROW)
 
-# Largest lookup table (rows) that joins may broadcast.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -125,13 +122,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class Bundle(Mapping):
-    """A named set of raw tables, with size-checked broadcast of lookups."""
+    """A named set of raw tables."""
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], lookup_rows: int = LOOKUP_BROADCAST_ROWS):
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
         self.spark = spark
         self._frames = dict(frames)
-        self._lookup_rows = lookup_rows
-        self._small: dict[str, bool] | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, names=ALL_TABLES) -> "Bundle":
@@ -155,29 +150,7 @@ class Bundle(Mapping):
     def replace(self, **frames: DataFrame) -> "Bundle":
         merged = dict(self._frames)
         merged.update(frames)
-        return Bundle(self.spark, merged, self._lookup_rows)
-
-    def _lookup_sizes(self) -> dict[str, bool]:
-        """One job counts every lookup table (capped), so each broadcast decision is checked."""
-        if self._small is None:
-            cap = self._lookup_rows + 1
-            parts = [
-                self._frames[n].limit(cap).select(F.lit(n).alias("t"))
-                for n in LOOKUP_TABLES if n in self._frames
-            ]
-            counts = {}
-            if parts:
-                u = parts[0]
-                for p in parts[1:]:
-                    u = u.unionAll(p)
-                counts = {r["t"]: r["n"] for r in u.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-            self._small = {n: counts.get(n, 0) <= self._lookup_rows for n in LOOKUP_TABLES}
-        return self._small
-
-    def hint(self, name: str, df: DataFrame) -> DataFrame:
-        """`df`, derived from lookup table `name`, hinted for broadcast only when that
-        table's row count is under the bound; otherwise the join shuffles."""
-        return F.broadcast(df) if self._lookup_sizes().get(name, False) else df
+        return Bundle(self.spark, merged)
 
     def first(self, name: str, key: str) -> DataFrame:
         """Table `name` with one row per `key`, the first in table order (built once per bundle)."""
@@ -186,9 +159,6 @@ class Bundle(Mapping):
             memo[(name, key)] = first_row_per_key(self._frames[name], key)
         return memo[(name, key)]
 
-    def is_small(self, name: str) -> bool:
-        return self._lookup_sizes().get(name, False)
-
 
 def load_bundle(spark: SparkSession, base_dir: str, names=ALL_TABLES) -> Bundle:
     """Raw bundle over `<base_dir>/<table>.parquet` files."""
