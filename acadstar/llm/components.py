@@ -16,7 +16,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     tables throughout, and a round's minimum is taken before its shuffle, so a
     node with very many links is no burden.
     """
-    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Written once: a round reads its links from several places.
+    pairs = materialize(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
