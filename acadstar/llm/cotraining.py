@@ -178,7 +178,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELLED_DOCS
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
     picked = by_hash(known.join(ids, "doc_id", "left_semi"), labelled_docs).unionByName(
         by_hash(ids.join(known, "doc_id", "left_anti"), pool_docs).withColumn("good", F.lit(-1)))
-    got = (docs.select("doc_id", "text", "source", "lang", "n_chars").join(picked, "doc_id")
+    # At most labelled_docs + pool_docs small rows, so sending them to every task spares the texts a shuffle.
+    got = (docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(picked), "doc_id")
            .mapInArrow(feature_batches, "good int, text array<int>, page array<int>").toArrow())
     good = got["good"].to_numpy().astype(float)
     if not (good >= 0).any():
