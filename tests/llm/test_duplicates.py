@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from acadstar.llm.components import smallest_reachable
 from acadstar.llm.near_copies import drop_near_copies, near_copies
 from acadstar.llm.near_lines import MIN_PERCENT, drop_repeated_lines
@@ -39,8 +41,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
 
 
-def test_near_copies_match_brute_force(spark):
-    texts = made_up(random.Random(3))
+def crowd(rng):
+    """Very many copies of one text, some of them so far from it that few others are near enough."""
+    base = [f"w{rng.randrange(10**6)}" for _ in range(80)]
+    return [varied(rng, base, rng.choice((1, 1, 1, 2, 2, 3, 4))) for _ in range(400)]
+
+
+@pytest.mark.parametrize("made", [made_up, crowd])
+def test_near_copies_match_brute_force(spark, made):
+    texts = made(random.Random(3))
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
