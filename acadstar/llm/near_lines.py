@@ -33,12 +33,16 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
+def sequence_hash(word_hashes: list[Column]) -> Column:
+    """The token that stands for consecutive words: a hash of TOKEN_BITS bits."""
+    return F.shiftrightunsigned(F.xxhash64(*word_hashes), 64 - TOKEN_BITS)
+
+
 def tokens(of_words: Column) -> Column:
-    """Distinct hashes of a line's five-word sequences, each of TOKEN_BITS bits."""
+    """Distinct tokens of a line's five-word sequences."""
     def windows(h: Column) -> Column:
-        last = F.size(h) - SHINGLE_WORDS
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftrightunsigned(
-            F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE_WORDS)]), 64 - TOKEN_BITS))
+        return F.transform(F.sequence(F.lit(0), F.size(h) - SHINGLE_WORDS),
+                           lambda i: sequence_hash([F.get(h, i + k) for k in range(SHINGLE_WORDS)]))
     return F.array_distinct(let(F.transform(of_words, lambda w: F.xxhash64(w)), windows))
 
 
@@ -49,17 +53,18 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """_id, _hash, line and tokens of every line of at least MIN_WORDS words."""
+    """_id, _hash, line and words of every line of at least MIN_WORDS words."""
     lines = docs.select("_id", "_hash", F.posexplode(F.split("text", "\n", -1)).alias("line", "_text"))
-    return (lines.select("_id", "_hash", "line", line_words(F.col("_text")).alias("_words"))
-            .where(F.size("_words") >= MIN_WORDS)
-            .select("_id", "_hash", "line", tokens(F.col("_words")).alias("tokens")))
+    return lines.select("_id", "_hash", "line", line_words(F.col("_text")).alias("words")).where(
+        F.size("words") >= MIN_WORDS)
 
 
 def rarity_levels(lines: DataFrame) -> Column:
     """An array with a level for each bucket of tokens: 0 up to the mean frequency, then a step for each quarter more."""
-    counts = {r["bucket"]: r["count"] for r in
-              lines.select(F.explode("tokens").alias("t")).groupBy((F.col("t") % BUCKETS).alias("bucket")).count().collect()}
+    # A row for each sequence keeps the hashing in generated code; nothing here needs them line by line.
+    places = lines.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)).alias("i"))
+    token = sequence_hash([F.xxhash64(F.get("words", F.col("i") + k)) for k in range(SHINGLE_WORDS)])
+    counts = {r["bucket"]: r["count"] for r in places.groupBy((token % BUCKETS).alias("bucket")).count().collect()}
     mean = sum(counts.values()) / BUCKETS
     levels = []
     for b in range(BUCKETS):
@@ -94,7 +99,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
         F.get(level, (t % BUCKETS).cast("int")), TOKEN_BITS).bitwiseOR(t)))
     n = F.size("tokens")
-    lines = materialize(parsed.select(
+    lines = materialize(parsed.select("_id", "_hash", "line", tokens(F.col("words")).alias("tokens")).select(
         "_id", "_hash", "line", n.alias("n"), ordered.alias("_all")).select(
         "_id", "_hash", "line", "n", F.xxhash64("_all").alias("type"),
         F.slice("_all", F.lit(1), F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") + 1).alias("prefix")),
