@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import audit, conform, dedup, facts, quality, reports, rules, summary
+from acadstar.operators import audit, conform, dedup, facts, quality, reports, rules, summary, transcript
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -125,6 +125,10 @@ def student_performance(spark, base_dir) -> DataFrame:
     return reports.student_performance(star(spark, base_dir))
 
 
+def student_transcript(spark, base_dir) -> DataFrame:
+    return transcript.student_transcript(star(spark, base_dir))
+
+
 def at_risk_students(spark, base_dir) -> DataFrame:
     return reports.at_risk_students(star(spark, base_dir))
 
@@ -361,6 +365,17 @@ def _fact_after_loads(spark, base_dir, name: str, loads: int = 2) -> DataFrame:
     return wh.read(name)
 
 
+def load_rejects(spark, base_dir) -> DataFrame:
+    """Load the four fact tables into an empty warehouse; the rows refused, as its reject table keeps them."""
+    from acadstar.plans import jobs
+    wh, _ = _fresh_warehouse(spark, "load-rejects")
+    s = star(spark, base_dir)
+    log = jobs.RunLog("load-rejects")
+    jobs.load_dimensions(wh, jobs.dimension_batches(s), date(2025, 6, 1), log)
+    jobs.load_facts(wh, jobs.fact_batches(s), log)
+    return jobs.store_rejects(wh, s.b, log)
+
+
 def upsert_fact_conduct(spark, base_dir) -> DataFrame:
     """The conduct fact table after loading the same feed twice (the second load changes nothing)."""
     return _fact_after_loads(spark, base_dir, "fact_conduct").select(
@@ -392,6 +407,14 @@ def read_registrar_tables(spark, base_dir) -> DataFrame:
     return registrar.slice_counts(registrar.read_registrar_tables(spark, base_dir))
 
 
+def read_finance_api(spark, base_dir) -> DataFrame:
+    """Finance records per term from the portal's recorded answers, or from the term's file."""
+    from acadstar.sources import feeds
+    from acadstar.sources.tables import table_path
+    answers = spark.read.parquet(table_path(base_dir, "finance_response"))
+    return feeds.finance_answers(answers, bundle(spark, base_dir)["finance"])
+
+
 # ------------------------------------------------------------------ monitoring
 
 def metric_alerts(spark, base_dir) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acadstar.operators import conform, merge, quality, reports, summary
+from acadstar.operators.rejects import load_rejects
 from acadstar.operators.star import Star
 from acadstar.plans.warehouse import FACT_TABLES, EmptyTermError, Warehouse
 from acadstar.policy import DEFAULT_POLICY, Policy
@@ -86,7 +87,6 @@ def load_dimensions(wh: Warehouse, batches: dict[str, DataFrame], as_of: _dt.dat
         dim = wh.spark.createDataFrame([], empty_student_dim(batch).schema)
     nxt = merge.scd2_merge(dim, batch, STUDENT_TRACKED, STUDENT_IN_PLACE, as_of)
     wh.publish("dim_student", nxt)
-    log.metric("rows_loaded", "dim_student", 0)
 
 
 def _with_key(df: DataFrame, key: str) -> DataFrame:
@@ -162,6 +162,20 @@ def replace_term_facts(wh: Warehouse, rows: dict[str, DataFrame], log: RunLog, t
             wh.append(name, late[name])
 
 
+def store_rejects(wh: Warehouse, bundle: Bundle, log: RunLog, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Keep what the load refused in the table load_rejects, and its counts per fact table and reason in the log."""
+    stored = wh.publish("load_rejects", load_rejects(bundle, policy))
+    for r in stored.groupBy("fact_table", "reason").count().collect():
+        log.metric("rows_refused", f"{r['fact_table']}/{r['reason']}", r["count"])
+    return stored
+
+
+def store_metrics(wh: Warehouse, log: RunLog) -> None:
+    """Add the run's metrics to the table run_metrics."""
+    new = log.frame(wh.spark)
+    wh.publish("run_metrics", wh.read("run_metrics").unionByName(new) if wh.exists("run_metrics") else new)
+
+
 # ------------------------------------------------------------------ summary
 
 def rebuild_summary(wh: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -209,6 +223,7 @@ def _load_from(spark, bundle: Bundle, wh: Warehouse, zones: str, log: RunLog, en
     log.metric("stage_seconds", "validate", time.perf_counter() - t0)
     if enforce_gate and rows.get("all", {}).get("status") != "ok":
         log.metric("run_status", "failed", 1)
+        store_metrics(wh, log)
         raise quality.GateFailed(f"quality gate: {rows.get('all')}")
     t0 = time.perf_counter()
     s = Star(bundle, policy)
@@ -222,9 +237,13 @@ def _load_from(spark, bundle: Bundle, wh: Warehouse, zones: str, log: RunLog, en
     t0 = time.perf_counter()
     load_dimensions(wh, dims, as_of or _dt.date.today(), log)
     load_facts(wh, fbs, log)
+    for name, rows in {**dims, **fbs}.items():
+        log.metric("rows_loaded", name, rows.count())
+    store_rejects(wh, bundle, log, policy)
     rebuild_summary(wh, policy)
     log.metric("stage_seconds", "load", time.perf_counter() - t0)
     log.metric("run_status", "success", 1)
+    store_metrics(wh, log)
     return log
 
 
@@ -244,7 +263,10 @@ def incremental_term_load(spark: SparkSession, slice_bundle: Bundle, wh: Warehou
     s = Star(slice_bundle, policy)
     load_dimensions(wh, dimension_batches(s), as_of or _dt.date.today(), log)
     load_facts(wh, fact_batches(s), log, replace_terms=[term_id], allow_empty=allow_empty)
+    store_rejects(wh, slice_bundle, log, policy)
     rebuild_summary(wh, policy)
+    log.metric("run_status", "success", 1)
+    store_metrics(wh, log)
     return log
 
 
@@ -252,7 +274,8 @@ def weekly_refresh(wh: Warehouse, source_students: DataFrame, as_of: _dt.date, s
                    policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sync status into new versions, re-key facts, rebuild and validate the summary, report.
 
-    Returns (weekly KPIs, validation rows, hardest courses)."""
+    Returns (weekly KPIs, validation rows, hardest courses), each as stored in
+    its table: weekly_kpis, weekly_validation and hardest_courses."""
     dim = merge.sync_status(wh.read("dim_student"), source_students, as_of)
     dim = wh.publish("dim_student", dim)
     rekey_facts(wh, dim, tag=f"sync-{as_of.isoformat()}")
@@ -260,7 +283,8 @@ def weekly_refresh(wh: Warehouse, source_students: DataFrame, as_of: _dt.date, s
     checks = quality.validate_warehouse(sm, policy)
     statuses = dim.filter(F.col("is_current")).select("student_id", "status")
     kpis = reports.weekly_kpis(star, summary=sm, statuses=statuses, grade_facts=wh.read("fact_grade"))
-    return kpis, checks, reports.hardest_courses(star)
+    return (wh.publish("weekly_kpis", kpis), wh.publish("weekly_validation", checks),
+            wh.publish("hardest_courses", reports.hardest_courses(star)))
 
 
 def rekey_facts(wh: Warehouse, dim: DataFrame, tag: str) -> None:

@@ -118,3 +118,23 @@ def latest_finance_per_file(records: DataFrame) -> DataFrame:
     """Within each file, the last record per raw (student_id, term_id)."""
     last = keep_last(records, ["file_name", "student_id", "term_id"], ["record_no"])
     return last.select("file_name", *FINANCE_FIELDS)
+
+
+def finance_answers(answers: DataFrame, files: DataFrame) -> DataFrame:
+    """Finance records per requested term: the portal's answer, or that term's file where it has none to give.
+
+    An answer counts when its status is a success and it holds a record; one
+    that failed halfway is set aside whole. Of records that share a raw
+    student and term within an answer or file, the last stays. `source` tells
+    where a record came from ('portal' or 'file').
+    """
+    records = F.filter("data", lambda r: r.isNotNull())
+    asked = answers.select("requested_term", "fallback_file", records.alias("records"), F.coalesce(
+        F.col("status").between(200, 299) & (F.size(records) > 0), F.lit(False)).alias("answered"))
+    portal = asked.where("answered").select("requested_term", F.posexplode("records").alias("record_no", "r")).select(
+        "requested_term", F.lit("portal").alias("source"), "record_no", *[F.col(f"r.{f}").alias(f) for f in FINANCE_FIELDS])
+    missing = asked.where("NOT answered").select("requested_term", F.col("fallback_file").alias("file_name"))
+    from_file = files.join(missing, "file_name").select(
+        "requested_term", F.lit("file").alias("source"), "record_no", *FINANCE_FIELDS)
+    last = keep_last(portal.unionByName(from_file), ["requested_term", "student_id", "term_id"], ["record_no"])
+    return last.select("requested_term", "source", *FINANCE_FIELDS)
