@@ -11,6 +11,11 @@ Every type first meets the earliest type of each token it shares, so a crowd
 of near repeats is settled in one linear step; the types left over then meet
 each other. A line that goes has an earlier line like it, and no two lines
 that stay are alike.
+
+Lines of one to four words are too short for that: honest short sentences
+repeat too. They stay, unless every longer line of their text goes. What is
+then left is no text but the gaps between repeats, so those short lines that
+equal an earlier line go with the rest.
 """
 
 from __future__ import annotations
@@ -22,7 +27,6 @@ from acadstar.llm.text import SHINGLE_WORDS, let
 from acadstar.session import materialize
 
 MIN_PERCENT = 80
-MIN_WORDS = 10
 # Frequencies are counted for token hashes modulo this number: a bounded table at any corpus size.
 BUCKETS = 4096
 TOKEN_BITS = 57
@@ -38,10 +42,15 @@ def sequence_hash(word_hashes: list[Column]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*word_hashes), 64 - TOKEN_BITS)
 
 
+def starts(of_words: Column) -> Column:
+    """Where the five-word sequences of a line start; a shorter line has one, which ends with it."""
+    return F.sequence(F.lit(0), F.greatest(F.size(of_words) - SHINGLE_WORDS, F.lit(0)))
+
+
 def tokens(of_words: Column) -> Column:
-    """Distinct tokens of a line's five-word sequences."""
+    """Distinct tokens of a line's five-word sequences; a shorter line is one token."""
     def windows(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(h) - SHINGLE_WORDS),
+        return F.transform(starts(h),
                            lambda i: sequence_hash([F.get(h, i + k) for k in range(SHINGLE_WORDS)]))
     return F.array_distinct(let(F.transform(of_words, lambda w: F.xxhash64(w)), windows))
 
@@ -52,17 +61,17 @@ def identified(docs: DataFrame) -> DataFrame:
                              "_hash": F.xxhash64("text")})
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """_id, _hash, line and words of every line of at least MIN_WORDS words."""
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """_id, _hash, line and words of every line that has words."""
     lines = docs.select("_id", "_hash", F.posexplode(F.split("text", "\n", -1)).alias("line", "_text"))
     return lines.select("_id", "_hash", "line", line_words(F.col("_text")).alias("words")).where(
-        F.size("words") >= MIN_WORDS)
+        F.size("words") > 0)
 
 
 def rarity_levels(lines: DataFrame) -> Column:
     """An array with a level for each bucket of tokens: 0 up to the mean frequency, then a step for each quarter more."""
     # A row for each sequence keeps the hashing in generated code; nothing here needs them line by line.
-    places = lines.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)).alias("i"))
+    places = lines.select("words", F.explode(starts(F.col("words"))).alias("i"))
     token = sequence_hash([F.xxhash64(F.get("words", F.col("i") + k)) for k in range(SHINGLE_WORDS)])
     counts = {r["bucket"]: r["count"] for r in places.groupBy((token % BUCKETS).alias("bucket")).count().collect()}
     mean = sum(counts.values()) / BUCKETS
@@ -92,16 +101,20 @@ def may_match(x: str, y: str) -> Column:
             & ((100 + MIN_PERCENT) * (reach + F.least(px, py)) >= MIN_PERCENT * (nx + ny)))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """_id, _hash and line (from 0) of every line that goes. Takes the columns of `identified`."""
-    parsed = long_lines(docs)
+def judged_lines(docs: DataFrame) -> DataFrame:
+    """_id, _hash, line (from 0), short and repeats of every line that has words. Takes the columns of `identified`.
+
+    A line that is short (under five words) repeats only an equal one.
+    """
+    parsed = worded_lines(docs)
     level = rarity_levels(parsed)
     ordered = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
         F.get(level, (t % BUCKETS).cast("int")), TOKEN_BITS).bitwiseOR(t)))
     n = F.size("tokens")
-    lines = materialize(parsed.select("_id", "_hash", "line", tokens(F.col("words")).alias("tokens")).select(
-        "_id", "_hash", "line", n.alias("n"), ordered.alias("_all")).select(
-        "_id", "_hash", "line", "n", F.xxhash64("_all").alias("type"),
+    short = F.size("words") < SHINGLE_WORDS
+    lines = materialize(parsed.select("_id", "_hash", "line", short.alias("short"), tokens(F.col("words")).alias("tokens")).select(
+        "_id", "_hash", "line", "short", n.alias("n"), ordered.alias("_all")).select(
+        "_id", "_hash", "line", "short", "n", F.xxhash64("_all").alias("type"),
         F.slice("_all", F.lit(1), F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") + 1).alias("prefix")),
         "near-lines")
     types = materialize(lines.groupBy("type").agg(
@@ -128,21 +141,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
            .where(may_match("e", "p")).select("e.type", F.col("p.type").alias("other")).distinct())
     alike = settled.unionByName(similar(met, sets).select("type").distinct()).withColumn("alike", F.lit(True))
 
-    return (lines.select("_id", "_hash", "line", "type").join(types, "type").join(alike, "type", "left")
-            .where(F.col("alike") | (F.struct("_id", "_hash", "line") != F.col("first")))
-            .select("_id", "_hash", "line"))
+    repeats = F.col("alike").isNotNull() | (F.struct("_id", "_hash", "line") != F.col("first"))
+    return (lines.select("_id", "_hash", "line", "short", "type").join(types, "type").join(alike, "type", "left")
+            .select("_id", "_hash", "line", "short", repeats.alias("repeats")))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """_id, _hash and removed_lines (sorted, from 0) of every text that loses lines. Takes the columns of `identified`."""
+    short, repeats = F.col("short"), F.col("repeats")
+    texts = judged_lines(docs).groupBy("_id", "_hash").agg(
+        F.collect_set(F.when(repeats & ~short, F.col("line"))).alias("long"),
+        F.collect_set(F.when(repeats & short, F.col("line"))).alias("gaps"),
+        F.bool_and(repeats | short).alias("spent"))
+    removed = F.when(F.col("spent"), F.concat("long", "gaps")).otherwise(F.col("long"))
+    return texts.where("size(long) > 0").select("_id", "_hash", F.sort_array(removed).alias("removed_lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` without its repeated lines: text is what is left, removed_lines (array<int>, from 0) what went.
 
     Lines count in the order of doc_id, then of their place in the text.
-    Lines under ten words always stay, and so do null and empty texts. Rows
-    equal in doc_id and text are treated alike; a null doc_id comes first.
+    Lines of one to four words stay while a longer line of their text does;
+    blank lines, null and empty texts always stay. Rows equal in doc_id and
+    text are treated alike; a null doc_id comes first.
     """
     known = identified(docs)
-    gone = materialize(repeated_lines(known).distinct().groupBy("_id", "_hash").agg(
-        F.sort_array(F.collect_list("line")).alias("removed_lines")), "near-lines")
+    gone = materialize(repeated_lines(known), "near-lines")
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
     return (known.join(gone, ["_id", "_hash"], "left")
             .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest))

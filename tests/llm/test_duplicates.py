@@ -93,3 +93,11 @@ def test_lines_of_odd_rows(spark):
     got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: (line, []), 2: ("", [0, 1]), 3: (None, []), 4: ("", []), None: ("z", [])}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_five_words_repeat_and_shorter_ones_go_only_with_their_text(spark):
+    five, nine, new = "a b c d e", "k l m n o p q r s", "t u v w x y"
+    docs = [(1, f"yes sir\n{five}\n\n{nine}"), (2, f"yes sir\n{five}\n\n{nine}"), (3, f"yes sir\n{nine}\n{new}"),
+            (4, f"{five}\nno sir"), (5, "yes sir\nno sir")]
+    rows = drop_repeated_lines(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)).collect()
+    assert {r.doc_id: r.removed_lines for r in rows} == {1: [], 2: [0, 1, 3], 3: [1], 4: [0], 5: []}
