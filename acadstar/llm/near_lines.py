@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from acadstar.llm.text import SHINGLE_WORDS, let
 from acadstar.session import materialize
 
-MIN_PERCENT = 80
+MIN_PERCENT = 75
 # Frequencies are counted for token hashes modulo this number: a bounded table at any corpus size.
 BUCKETS = 4096
 TOKEN_BITS = 57
@@ -102,9 +102,9 @@ def may_match(x: str, y: str) -> Column:
 
 
 def judged_lines(docs: DataFrame) -> DataFrame:
-    """_id, _hash, line (from 0), short and repeats of every line that has words. Takes the columns of `identified`.
+    """_id, _hash, line (from 0), short and repeats of every line that has words.
 
-    A line that is short (under five words) repeats only an equal one.
+    Takes the columns of `identified`. A line that is short (under five words) repeats only an equal one.
     """
     parsed = worded_lines(docs)
     level = rarity_levels(parsed)
@@ -112,7 +112,8 @@ def judged_lines(docs: DataFrame) -> DataFrame:
         F.get(level, (t % BUCKETS).cast("int")), TOKEN_BITS).bitwiseOR(t)))
     n = F.size("tokens")
     short = F.size("words") < SHINGLE_WORDS
-    lines = materialize(parsed.select("_id", "_hash", "line", short.alias("short"), tokens(F.col("words")).alias("tokens")).select(
+    lines = materialize(parsed.select(
+        "_id", "_hash", "line", short.alias("short"), tokens(F.col("words")).alias("tokens")).select(
         "_id", "_hash", "line", "short", n.alias("n"), ordered.alias("_all")).select(
         "_id", "_hash", "line", "short", "n", F.xxhash64("_all").alias("type"),
         F.slice("_all", F.lit(1), F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") + 1).alias("prefix")),
@@ -147,7 +148,7 @@ def judged_lines(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """_id, _hash and removed_lines (sorted, from 0) of every text that loses lines. Takes the columns of `identified`."""
+    """_id, _hash and removed_lines (sorted, from 0) of texts that lose lines. Takes the columns of `identified`."""
     short, repeats = F.col("short"), F.col("repeats")
     texts = judged_lines(docs).groupBy("_id", "_hash").agg(
         F.collect_set(F.when(repeats & ~short, F.col("line"))).alias("long"),

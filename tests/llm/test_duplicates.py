@@ -4,7 +4,7 @@ import pytest
 
 from acadstar.llm.components import smallest_reachable
 from acadstar.llm.near_copies import drop_near_copies, near_copies
-from acadstar.llm.near_lines import MIN_PERCENT, drop_repeated_lines
+from acadstar.llm.near_lines import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -83,8 +83,8 @@ def test_lines_that_stay_are_unlike_and_lines_that_go_are_not(spark):
         assert rows[i].text == "\n".join(x for n, x in enumerate(parts) if n not in rows[i].removed_lines)
         for n, line in enumerate(parts[1:], 1):
             (gone if n in rows[i].removed_lines else stay).append(((i, n), shingles(line)))
-    assert gone and not any(alike(a, b, MIN_PERCENT) for x, a in stay for y, b in stay if x < y)
-    assert all(any(alike(a, b, MIN_PERCENT) for y, b in stay + gone if y < x) for x, a in gone)
+    assert gone and not any(alike(a, b, 75) for x, a in stay for y, b in stay if x < y)
+    assert all(any(alike(a, b, 75) for y, b in stay + gone if y < x) for x, a in gone)
 
 
 def test_lines_of_odd_rows(spark):
