@@ -2,12 +2,13 @@
 
 Every document is measured once. A document that fails a base rule goes. The
 softer rules (symbols, repeated lines, word length) also fire on honest
-tables, code or poems, so their failures are first added up by host. Each
-host's failure rate is shrunk towards the rate of all hosts by a beta prior
-whose strength is estimated from the spread between hosts: a host with three
-pages keeps close to the prior, one with a million speaks for itself. On a
-host with a clean record a soft failure is forgiven; elsewhere the document
-goes. A document that fails no rule is never dropped for its host's sake.
+tables, code or poems, so their failures are first added up by host, over the
+pages that pass the base rules. Each host's failure rate is shrunk towards the
+rate of all hosts by a beta prior whose strength is estimated from the spread
+between hosts: a host with three pages keeps close to the prior, one with a
+million speaks for itself. On a host that fails at most half as often as all
+hosts do, a soft failure is forgiven; elsewhere the document goes. Where hosts
+do not differ beyond chance, none is forgiven. A document that fails no rule is never dropped for its host's sake.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SYMBOLS = "#*$%&|<>"
 MAX_SYMBOLS_PER_100_WORDS = 20
 MAX_DUP_LINES_PCT = 30
 WORD_LENGTH_RANGE = (2, 15)
-TRUSTED_RATE = 0.01
+TRUSTED_SHARE = 0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -80,7 +81,7 @@ def measure(docs: DataFrame, host: str = "source", keep: tuple[str, ...] = ("doc
     ).select(*keep, "_host", "_m.*", "n_symbols", "n_dup_lines", "_lines")
 
 
-def judge(measured: DataFrame, trusted_rate: float = TRUSTED_RATE) -> DataFrame:
+def judge(measured: DataFrame, trusted_share: float = TRUSTED_SHARE) -> DataFrame:
     """Add base_failed, soft_failures, host_rate and kept to measured documents."""
     low, high = WORD_LENGTH_RANGE
     soft = ((100 * F.col("n_symbols") > MAX_SYMBOLS_PER_100_WORDS * F.col("n_words")).cast("int")
@@ -92,14 +93,15 @@ def judge(measured: DataFrame, trusted_rate: float = TRUSTED_RATE) -> DataFrame:
         "soft_failures": soft,
     })
     hosts = rows.groupBy("_host").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum((F.col("base_failed") | (F.col("soft_failures") > 0)).cast("long")).alias("failed"))
+        F.count_if(~F.col("base_failed")).alias("pages"),
+        F.count_if(~F.col("base_failed") & (F.col("soft_failures") > 0)).alias("failed"))
     alpha, beta = beta_prior(hosts)
+    trusted = F.col("host_rate") <= trusted_share * alpha / (alpha + beta)
     rates = hosts.select(F.col("_host").alias("_rated"),
                          ((F.col("failed") + alpha) / (F.col("pages") + alpha + beta)).alias("host_rate"))
     return (rows.join(rates, F.col("_host").eqNullSafe(F.col("_rated")), "left")
             .withColumn("kept", ~F.col("base_failed")
-                        & ((F.col("soft_failures") == 0) | (F.col("host_rate") <= trusted_rate))))
+                        & ((F.col("soft_failures") == 0) | trusted)))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -122,7 +124,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def host_quality(docs: DataFrame, host: str = "source", trusted_rate: float = TRUSTED_RATE) -> DataFrame:
+def host_quality(docs: DataFrame, host: str = "source", trusted_share: float = TRUSTED_SHARE) -> DataFrame:
     """Measure and judge every document by its own text and its host's record.
 
     Takes doc_id, text and the host column; other columns play no part. One
@@ -130,7 +132,7 @@ def host_quality(docs: DataFrame, host: str = "source", trusted_rate: float = TR
     words and so fails. Documents with a null host share one nameless host.
     """
     measured = materialize(measure(docs, host), "host-rules")
-    return judge(measured, trusted_rate).select(
+    return judge(measured, trusted_share).select(
         "doc_id", *MEASURES, "base_failed", "soft_failures", "host_rate", "kept")
 
 

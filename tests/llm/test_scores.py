@@ -79,3 +79,18 @@ def test_host_measures_and_verdicts(spark):
     assert (rows[63].n_symbols, rows[63].n_dup_lines, rows[63].n_words) == (7, 1, 49)
     assert (rows[61].n_words, rows[61].word_chars, rows[61].kept) == (0, 0, False) and not rows[62].kept
     assert rows[0].kept and rows[64].kept and not rows[100].kept
+
+
+def test_a_soft_failure_counts_by_the_record_of_its_host(spark):
+    clean = " ".join(f"word{i}" for i in range(40))
+    symbols = " ".join(f"word{i}#" for i in range(40))
+
+    def stay(*failing):
+        """Hosts on which a page of symbols stays, given how many of 60 pages fail on each; short pages go anyhow."""
+        docs = [(1000 * h + i, symbols if i < n else clean if i < 60 else "too short", f"host{h}")
+                for h, n in enumerate(failing) for i in range(80)]
+        rows = host_rules.host_quality(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+        return {r.doc_id // 1000 for r in rows if r.kept and r.soft_failures}
+
+    assert stay(2, 30, 30) == {0}
+    assert stay(5, 6, 7) == set()
