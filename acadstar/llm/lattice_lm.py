@@ -1,16 +1,17 @@
 """Language-model scores of documents from a subword lattice.
 
-A public unigram vocabulary gives the pieces. A word can be cut into pieces in
-many ways; its probability is the sum over all of them, found by a forward
-recursion in log space. A word that training documents hold has one more way:
-as a piece of its own. How much that way weighs follows from how often
-training meets new words. A text is its words, each opened by the space mark,
-and one end token, so its score is the sum of theirs.
-
-The pieces' own probabilities start from the vocabulary's scores and are
-fitted to the distinct words of the training documents by expected counts over
-the same lattice. A plain word-unigram score is given beside it, for
-comparison.
+A public merge vocabulary gives the pieces. It ranks them but has no
+probabilities, so they start from weights that fall as one over the rank. A
+word can be cut into pieces in many ways; its probability is the sum over all
+of them, found by a forward recursion in log space. A word that training
+documents hold has one more way: as a piece of its own. How much that way
+weighs follows from how often training meets new words. A text is its words,
+each opened by the space mark, and one end token, so its score is the sum of
+theirs.
+
+From those weights, the pieces' own probabilities are fitted to the distinct
+words of the training documents by expected counts over the same lattice. A
+plain word-unigram score is given beside it, for comparison.
 """
 
 from __future__ import annotations
