@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from acadstar.llm import (
     byte_bpe,
     cotraining,
+    divergence,
     host_rules,
     lattice_lm,
     near_copies,
@@ -93,3 +94,8 @@ def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_lines.drop_repeated_lines(table(spark, tables_dir, "documents")).select(
         "doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines",
         F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.diverge(table(spark, tables_dir, "documents"))
