@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acadstar.llm.text import LETTER_BYTES
 from acadstar.session import materialize
 
 MIN_DOCS = 10
@@ -34,7 +35,6 @@ BUNDLE_GROUPS = 16
 # Terms that a counting task holds before it passes them on.
 HELD_TERMS = 500_000
 
-TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 COUNTS = "lang string, source string, term string, count long, docs long"
 
 
@@ -56,7 +56,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
         for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
-            terms = text.as_py().translate(TERM_BYTES).split()
+            terms = text.as_py().translate(LETTER_BYTES).split()
             counts[lang, source].update(terms)
             docs[lang, source].update(set(terms))
         if sum(map(len, counts.values())) > HELD_TERMS:

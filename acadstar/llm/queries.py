@@ -22,6 +22,7 @@ from acadstar.llm import (
     packing,
     perspectives,
     token_counts,
+    word_languages,
 )
 
 PIECE_LIMIT = 4096
@@ -99,3 +100,9 @@ def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each apart."""
     return divergence.diverge(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them, by a checksum of the id, is held out of training."""
+    return word_languages.identify(table(spark, tables_dir, "documents"),
+                                   F.crc32(F.col("doc_id").cast("string")) % 4 == 2).drop("spans")

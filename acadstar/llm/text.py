@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SPACE = r"[ \x09-\x0D]+"
 WORD_CHAR = r"[^ \x09-\x0D]"
 SHINGLE_WORDS = 5
+# Bytes of letters, for bytes.translate: a-z and all beyond ASCII stay, A-Z are lower-cased, the rest are spaces.
+LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 # Text bytes hashed at a time: keeps the 8-byte temporaries of one step near 16 MB.
 STEP_BYTES = 2_000_000
 
