@@ -354,15 +354,17 @@ def snapshot_roundtrip(spark, base_dir) -> DataFrame:
     return snapshots.roundtrip_report(frames, back)
 
 
-def _fact_after_loads(spark, base_dir, name: str, loads: int = 2) -> DataFrame:
+def _loaded(spark, base_dir, names: tuple[str, ...], loads: int = 1):
+    """A fresh warehouse after loading the named fact tables, as often as `loads` says."""
     from acadstar.plans import jobs
-    wh, _ = _fresh_warehouse(spark, name)
+    wh, _ = _fresh_warehouse(spark, "facts")
     s = star(spark, base_dir)
-    log = jobs.RunLog(name)
+    log = jobs.RunLog("facts")
     jobs.load_dimensions(wh, jobs.dimension_batches(s), date(2025, 6, 1), log)
     for _ in range(loads):
-        jobs.load_facts(wh, {name: jobs.fact_batches(s)[name]}, log)
-    return wh.read(name)
+        batches = jobs.fact_batches(s)
+        jobs.load_facts(wh, {name: batches[name] for name in names}, log)
+    return wh
 
 
 def load_rejects(spark, base_dir) -> DataFrame:
@@ -378,18 +380,26 @@ def load_rejects(spark, base_dir) -> DataFrame:
 
 def upsert_fact_conduct(spark, base_dir) -> DataFrame:
     """The conduct fact table after loading the same feed twice (the second load changes nothing)."""
-    return _fact_after_loads(spark, base_dir, "fact_conduct").select(
+    return _loaded(spark, base_dir, ("fact_conduct",), loads=2).read("fact_conduct").select(
         "student_id", "term_id", "conduct_score", "conduct_label", "scholarship_type", "scholarship_amount",
         "discipline_type", "discipline_reason", "has_scholarship", "disciplined")
 
 
 def upsert_fact_finance(spark, base_dir) -> DataFrame:
     """The finance fact table after loading the same records twice."""
-    return _fact_after_loads(spark, base_dir, "fact_finance").select(
+    return _loaded(spark, base_dir, ("fact_finance",), loads=2).read("fact_finance").select(
         "student_id", "term_id", "amount_due", "amount_paid", "balance", "has_waiver", "waiver_reason",
         "waiver_amount", "last_payment_date", "has_balance")
 
 
+def export_term_files(spark, base_dir) -> DataFrame:
+    """Write the loaded conduct and finance facts as per-term files, and files of all terms; one row per file."""
+    from acadstar.session import run_dir
+    from acadstar.sources import term_files
+    wh = _loaded(spark, base_dir, ("fact_conduct", "fact_finance"))
+    return term_files.export_term_files(wh.read("fact_conduct"), wh.read("fact_finance"), run_dir(spark, "term-files")).drop("file_name")
+
+
 # ------------------------------------------------------------------ extraction
 
 SLICE_TERM = "HK2-2024-25"

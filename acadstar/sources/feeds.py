@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,7 +64,7 @@ def read_conduct_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[
                 missing[n] = absent
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(cols))])
         df = (spark.read.option("header", True).option("enforceSchema", True).option("encoding", "UTF-8")
-              .schema(schema).csv([f"{folder.rstrip('/')}/{n}" for n in names]))
+              .option("escape", '"').option("multiLine", True).schema(schema).csv([f"{folder.rstrip('/')}/{n}" for n in names]))
         df = df.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(normed)],
                        F.regexp_extract("_metadata.file_path", r"(ctsv_[^/]*\.csv)", 1).alias("source_file"),
                        F.monotonically_increasing_id().alias("_line"))
@@ -93,21 +93,27 @@ def latest_conduct_rows(rows: DataFrame) -> DataFrame:
 FINANCE_ITEM = T.StructType([T.StructField(f, SCHEMAS["finance"][f].dataType) for f in FINANCE_FIELDS])
 
 
+def json_items(text: Column) -> Column:
+    """The items of an envelope's data, of a bare array or of JSON Lines, each as text."""
+    doc = F.trim(text)
+    data = F.get_json_object(doc, "$.data")
+    as_array = F.when(doc.startswith("["), doc).when(doc.startswith("{") & data.isNotNull(), data)
+    return F.when(as_array.isNotNull(), F.from_json(as_array, "array<string>")).when(
+        F.length(doc) > 0, F.split(doc, r"\r?\n"))
+
+
+def json_objects(text: Column) -> Column:
+    """The items of `json_items` that are objects."""
+    return F.filter(json_items(text), lambda item: F.trim(item).startswith("{"))
+
+
 def read_finance_json(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Finance records with their file and position: envelopes, bare arrays or JSON Lines.
 
     Items that are not JSON objects are dropped; absent fields read as NULL."""
     docs = spark.read.text(paths, wholetext=True).select(
-        F.regexp_extract("_metadata.file_path", r"([^/]*\.json)(/[^/]*)?$", 1).alias("file_name"),
-        F.trim(F.col("value")).alias("doc")).filter(F.length("doc") > 0)
-    data = F.get_json_object("doc", "$.data")
-    as_array = (F.when(F.col("doc").startswith("["), F.col("doc"))
-                .when(F.col("doc").startswith("{") & data.isNotNull(), data))
-    lines = F.split(F.col("doc"), r"\r?\n")
-    items = docs.select(
-        "file_name",
-        F.when(as_array.isNotNull(), F.from_json(as_array, "array<string>")).otherwise(lines).alias("items"))
-    exploded = items.select("file_name", F.posexplode("items").alias("record_no", "item"))
+        F.regexp_extract("_metadata.file_path", r"([^/]*\.json)(/[^/]*)?$", 1).alias("file_name"), "value")
+    exploded = docs.select("file_name", F.posexplode(json_items(F.col("value"))).alias("record_no", "item"))
     objects = exploded.filter(F.trim("item").startswith("{"))
     parsed = objects.select("file_name", F.col("record_no").cast("int"),
                             F.from_json("item", FINANCE_ITEM).alias("r"))
