@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import audit, conform, dedup, facts, quality, reports, rules, summary, transcript
+from acadstar.operators import audit, conform, dedup, facts, faults, quality, reports, rules, summary, transcript
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -236,6 +236,17 @@ def validate_warehouse(spark, base_dir) -> DataFrame:
     return quality.validate_warehouse(star(spark, base_dir).summary)
 
 
+def inject_faults(spark, base_dir) -> DataFrame:
+    """The log of faults planted in copies of the student, grade, conduct and finance tables."""
+    return faults.inject_faults(bundle(spark, base_dir))[1]
+
+
+def detection_scorecard(spark, base_dir) -> DataFrame:
+    """How many planted faults of each kind the rules caught, conforming undid, or nothing noticed."""
+    clean = bundle(spark, base_dir)
+    return faults.detection_scorecard(faults.follow_faults(clean, *faults.inject_faults(clean)))
+
+
 # ------------------------------------------------------------------ audits
 
 def audit_orphan_students(spark, base_dir) -> DataFrame:

@@ -124,6 +124,22 @@ def _value(df: DataFrame, suite: Suite, column: str, numeric: bool) -> Column:
     return c
 
 
+def _checked(df: DataFrame, suite: Suite, r: Rule) -> tuple[Column, Column]:
+    """The value that a range, set or pattern rule looks at, and whether it breaks the rule."""
+    v = _value(df, suite, r.column, r.kind == "between")
+    if r.kind == "between":
+        bad = F.lit(False)
+        if r.min_value is not None:
+            bad = bad | (v < F.lit(r.min_value))
+        if r.max_value is not None:
+            bad = bad | (v > F.lit(r.max_value))
+    elif r.kind == "in_set":
+        bad = ~v.isin(list(r.values))
+    else:
+        bad = ~v.rlike(r.pattern)
+    return v, bad
+
+
 def evaluate(df: DataFrame, suite: Suite) -> DataFrame:
     """Counts for every rule of `suite` over `df`: one row per rule (see RESULT_SCHEMA).
 
@@ -163,17 +179,7 @@ def evaluate(df: DataFrame, suite: Suite) -> DataFrame:
             v = _value(df, suite, r.column, False)
             elem, unexp = F.count(F.lit(1)), F.count_if(v.isNull())
         else:
-            v = _value(df, suite, r.column, r.kind == "between")
-            if r.kind == "between":
-                bad = F.lit(False)
-                if r.min_value is not None:
-                    bad = bad | (v < F.lit(r.min_value))
-                if r.max_value is not None:
-                    bad = bad | (v > F.lit(r.max_value))
-            elif r.kind == "in_set":
-                bad = ~v.isin(list(r.values))
-            else:
-                bad = ~v.rlike(r.pattern)
+            v, bad = _checked(df, suite, r)
             elem, unexp = F.count(v), F.count_if(v.isNotNull() & bad)
         structs.append(F.struct(
             F.lit(r.name).alias("rule"), F.lit(r.kind).alias("kind"), F.lit(r.column).cast("string").alias(
@@ -194,6 +200,25 @@ def evaluate(df: DataFrame, suite: Suite) -> DataFrame:
     return out
 
 
+def rejected_rows(df: DataFrame, suite: Suite, row_key: Column) -> DataFrame:
+    """rule and row_key of every row that breaks a rule. Rules on the table as a whole reject no row."""
+    broken, repeated = [], []
+    for r in suite.rules:
+        name = F.lit(r.name)
+        if r.kind == "not_null":
+            broken.append(F.when(_value(df, suite, r.column, False).isNull(), name))
+        elif r.kind in ("between", "in_set", "regex"):
+            v, bad = _checked(df, suite, r)
+            broken.append(F.when(v.isNotNull() & bad, name))
+        elif r.kind == "unique":
+            keys = df.groupBy(*r.columns).count().where("count > 1").select(*r.columns)
+            repeated.append(df.join(keys, list(r.columns), "left_semi").select(name.alias("rule"), row_key.alias("row_key")))
+    rows = df.select(F.explode(F.array_compact(F.array(*broken))).alias("rule"), row_key.alias("row_key"))
+    for r in repeated:
+        rows = rows.unionByName(r)
+    return rows
+
+
 def with_success(results: DataFrame) -> DataFrame:
     """Adds unexpected_pct and success to rule counts."""
     e, u = F.col("element_count"), F.col("unexpected_count")
