@@ -232,8 +232,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all columns of `docs`; repeated rows of it go too."""
-    gone = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    stay = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    nameless = stay.where("doc_id IS NULL")
-    return stay.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(nameless)
+    """One document of each group of near copies, with all columns of `docs`, whatever their names.
+
+    A row that repeats both doc_id and text goes too. Different texts under one
+    id all stay or go with it; rows without an id stay.
+    """
+    gone = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("id"),
+                       F.sha2("text", 256).alias("digest"))
+    stay = rows.join(gone, F.col("id") == F.col("gone"), "left_anti")
+    nameless = stay.where("id IS NULL")
+    return stay.where("id IS NOT NULL").dropDuplicates(["id", "digest"]).unionByName(nameless).select("doc.*")

@@ -9,8 +9,8 @@ compared in full.
 
 Every type first meets the earliest type of each token it shares, so a crowd
 of near repeats is settled in one linear step; the types left over then meet
-each other. A line that goes has an earlier line like it, and no two lines
-that stay are alike.
+all earlier ones. So a line goes exactly if an earlier line is like it, whether
+that one stays or not.
 
 Lines of one to four words are too short for that: honest short sentences
 repeat too. They stay, unless every longer line of their text goes. What is
@@ -56,9 +56,9 @@ def tokens(of_words: Column) -> Column:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """Adds the columns that tell rows apart: the id (null: the least long) and a hash of the text."""
-    return docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)),
-                             "_hash": F.xxhash64("text")})
+    """doc (the whole row), text, and what tells rows apart: _id (a null id is the least long) and _hash of the text."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "text", F.xxhash64("text").alias("_hash"),
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("_id"))
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
@@ -121,25 +121,27 @@ def judged_lines(docs: DataFrame) -> DataFrame:
     types = materialize(lines.groupBy("type").agg(
         F.min(F.struct("_id", "_hash", "line")).alias("first")), "near-lines")
 
-    entries = lines.select("type", "n", F.posexplode("prefix").alias("pos", "token")).repartition("token")
-    shared = entries.groupBy("token").agg(F.min("type").alias("lo"), F.max("type").alias("hi")).where("lo < hi")
+    # Most tokens belong to one type. Those that don't are found from two numbers a token, and only they go on.
+    tokens_of = lines.select("type", F.explode("prefix").alias("token"))
+    shared = materialize(tokens_of.groupBy("token").agg(F.min("type").alias("lo"), F.max("type").alias("hi"))
+                         .where("lo < hi").select("token"), "near-lines")
     entries = materialize(
-        entries.join(shared.select("token"), "token", "left_semi").distinct().join(types, "type")
-        .select("token", F.struct("first", "type", "n", "pos").alias("e")), "near-lines")
+        lines.select("type", "n", F.posexplode("prefix").alias("pos", "token")).join(shared, "token", "left_semi")
+        .distinct().join(types, "type").select("token", F.struct("first", "type", "n", "pos").alias("e")), "near-lines")
 
-    wanted = entries.select("e.type", "e.first.*").distinct()
+    wanted = materialize(entries.select("e.type", "e.first.*").distinct(), "near-lines")
     sets = materialize(
         docs.select("_id", "_hash", "text").join(wanted, ["_id", "_hash"])
         .select("type", tokens(line_words(F.get(F.split("text", "\n", -1), F.col("line")))).alias("tokens"))
         .dropDuplicates(["type"]), "near-lines")
 
     earliest = entries.groupBy("token").agg(F.min("e").alias("p"))
-    met = (entries.join(earliest, "token").where("e.first > p.first").where(may_match("e", "p"))
-           .select("e.type", F.col("p.type").alias("other")).distinct())
-    settled = materialize(similar(met, sets).select("type").distinct(), "near-lines")
+    earlier = lambda late, others: (
+        late.join(others, "token").where("e.first > p.first").where(may_match("e", "p"))
+        .select("e.type", F.col("p.type").alias("other")).distinct())
+    settled = materialize(similar(earlier(entries, earliest), sets).select("type").distinct(), "near-lines")
     left = entries.join(settled, F.col("e.type") == settled["type"], "left_anti")
-    met = (left.join(left.select("token", F.col("e").alias("p")), "token").where("e.first > p.first")
-           .where(may_match("e", "p")).select("e.type", F.col("p.type").alias("other")).distinct())
+    met = earlier(left, entries.select("token", F.col("e").alias("p")))
     alike = settled.unionByName(similar(met, sets).select("type").distinct()).withColumn("alike", F.lit(True))
 
     repeats = F.col("alike").isNotNull() | (F.struct("_id", "_hash", "line") != F.col("first"))
@@ -159,7 +161,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """`docs` without its repeated lines: text is what is left, removed_lines (array<int>, from 0) what went.
+    """doc, text and removed_lines of every row: the row as it was, what is left of its text, and what went.
+
+    removed_lines is an array<int> of line numbers from 0. Columns of `docs`
+    other than doc_id and text play no part and may have any name.
 
     Lines count in the order of doc_id, then of their place in the text.
     Lines of one to four words stay while a longer line of their text does;
@@ -169,7 +174,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     known = identified(docs)
     gone = materialize(repeated_lines(known), "near-lines")
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
-    return (known.join(gone, ["_id", "_hash"], "left")
-            .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest))
-            .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-            .select(*docs.columns, "removed_lines"))
+    return known.join(gone, ["_id", "_hash"], "left").select(
+        "doc", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest).alias("text"),
+        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))

@@ -93,7 +93,7 @@ def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the lines that went from it and a digest of the text that stays."""
     return near_lines.drop_repeated_lines(table(spark, tables_dir, "documents")).select(
-        "doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines",
+        "doc.doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines",
         F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
 
 

@@ -16,29 +16,31 @@ from acadstar.session import materialize
 
 
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the co-trained classifier holds fit for training."""
+    """Documents that the co-trained classifier holds fit for training. Null texts count as empty; repeats are judged alike."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return cotraining.classify(docs, labels, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source", "lang", "n_chars")
+    return cotraining.classify(rows, labels, keep=("doc",)).where("kept").select("doc.*")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, given their host's record."""
+    """Documents that pass the quality rules, given their host's record. Null and empty texts fail; repeats are judged alike."""
     return host_rules.drop_failing(docs)
 
 
 def drop_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that nearly repeat an earlier one; those with nothing left go."""
+    """Documents without lines that nearly repeat an earlier one. Those with nothing left go; null texts stay."""
     left = near_lines.drop_repeated_lines(docs).where("size(removed_lines) = 0 OR text RLIKE '[^ \\\\x09-\\\\x0D]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    new = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return left.select(new.alias("doc")).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies. Null and empty texts have no copies; repeated rows go."""
     return near_copies.drop_near_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Batch and place of every piece of every document left."""
+    """Batch and place of every piece of every document left. Null and empty texts are in no batch; repeats are packed each time."""
     return packing.pack(docs)
 
 

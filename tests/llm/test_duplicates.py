@@ -65,32 +65,38 @@ def test_near_copies_match_brute_force(spark, made):
 def test_rows_without_id_and_repeated_rows(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(None, text, "x"), (5, text, "x"), (5, text, "x"), (9, text, None)], SCHEMA)
+    several = spark.createDataFrame([(5, text, "x"), (5, "something else", "x"), (5, text, "y")], SCHEMA)
+    assert sorted(r.text for r in drop_near_copies(several).collect()) == [text, "something else"]
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_copies(docs).collect()) == [
         (0, 0, True), (5, 5, True), (5, 5, True), (9, 5, False)]
     assert sorted(r.doc_id or 0 for r in drop_near_copies(docs).collect()) == [0, 5]
     assert near_copies(docs.limit(0)).count() == 0
 
 
-def test_lines_that_stay_are_unlike_and_lines_that_go_are_not(spark):
+def test_lines_with_an_earlier_match_go_and_no_others(spark):
     rng = random.Random(5)
     lines = [t for t in made_up(rng) if t and len(t.split()) >= 10]
-    rng.shuffle(lines)
+    # Chains in which each line is like the one before it, but not like the one before that.
+    for _ in range(30):
+        chain = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for step in range(3):
+            lines.append(" ".join(chain[4 * step:4 * step + 44]))
     docs = [(i, "\n".join(["short line", *lines[i * 6:i * 6 + 6]]), "x") for i in range(len(lines) // 6)]
-    rows = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
-    stay, gone = [], []
+    rows = {r.doc.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    judged = []
     for i, text, _ in docs:
         parts = text.split("\n")
         assert rows[i].text == "\n".join(x for n, x in enumerate(parts) if n not in rows[i].removed_lines)
-        for n, line in enumerate(parts[1:], 1):
-            (gone if n in rows[i].removed_lines else stay).append(((i, n), shingles(line)))
-    assert gone and not any(alike(a, b, 75) for x, a in stay for y, b in stay if x < y)
-    assert all(any(alike(a, b, 75) for y, b in stay + gone if y < x) for x, a in gone)
+        judged += [((i, n), shingles(line), n in rows[i].removed_lines) for n, line in enumerate(parts[1:], 1)]
+    for x, a, gone in judged:
+        assert gone == any(alike(a, b, 75) for y, b, _ in judged if y < x)
+    assert 20 < sum(gone for _, _, gone in judged) < len(judged)
 
 
 def test_lines_of_odd_rows(spark):
     line = "a b c d e f g h i j k"
     docs = spark.createDataFrame([(1, line, "x"), (2, f"{line}\n{line}", "x"), (3, None, "x"), (4, "", None), (None, "z", "x")], SCHEMA)
-    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(docs).collect()}
+    got = {r.doc.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: (line, []), 2: ("", [0, 1]), 3: (None, []), 4: ("", []), None: ("z", [])}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
@@ -100,4 +106,4 @@ def test_lines_of_five_words_repeat_and_shorter_ones_go_only_with_their_text(spa
     docs = [(1, f"yes sir\n{five}\n\n{nine}"), (2, f"yes sir\n{five}\n\n{nine}"), (3, f"yes sir\n{nine}\n{new}"),
             (4, f"{five}\nno sir"), (5, "yes sir\nno sir")]
     rows = drop_repeated_lines(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)).collect()
-    assert {r.doc_id: r.removed_lines for r in rows} == {1: [], 2: [0, 1, 3], 3: [1], 4: [0], 5: []}
+    assert {r.doc.doc_id: r.removed_lines for r in rows} == {1: [], 2: [0, 1, 3], 3: [1], 4: [0], 5: []}
