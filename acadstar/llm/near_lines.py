@@ -30,6 +30,13 @@ MIN_PERCENT = 75
 # Frequencies are counted for token hashes modulo this number: a bounded table at any corpus size.
 BUCKETS = 4096
 TOKEN_BITS = 57
+# Rows of a few numbers that a task can hold beside its own work.
+BROADCAST_ROWS = 500_000
+
+
+def within_memory(stored: DataFrame) -> DataFrame:
+    """A written table of narrow rows, marked to be sent to every task if it is small. Else Spark shuffles both sides."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def line_words(line: Column) -> Column:
@@ -56,14 +63,14 @@ def tokens(of_words: Column) -> Column:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """doc (the whole row), text, and what tells rows apart: _id (a null id is the least long) and _hash of the text."""
-    return docs.select(F.struct(*docs.columns).alias("doc"), "text", F.xxhash64("text").alias("_hash"),
+    """doc (the whole row) and what tells rows apart: _id (a null id is the least long) and _hash of the text."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("_hash"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("_id"))
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
     """_id, _hash, line and words of every line that has words."""
-    lines = docs.select("_id", "_hash", F.posexplode(F.split("text", "\n", -1)).alias("line", "_text"))
+    lines = docs.select("_id", "_hash", F.posexplode(F.split("doc.text", "\n", -1)).alias("line", "_text"))
     return lines.select("_id", "_hash", "line", line_words(F.col("_text")).alias("words")).where(
         F.size("words") > 0)
 
@@ -84,20 +91,32 @@ def rarity_levels(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(levels)), ",").cast("array<long>")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (type, other) whose full token sets are as similar as MIN_PERCENT."""
-    both = (pairs.join(sets.toDF("type", "_x"), "type").join(sets.toDF("other", "_y"), "other"))
+def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The types `e` of the pairs (e, p) whose full token sets are as similar as MIN_PERCENT."""
+    pairs = materialize(pairs.select("e.type", F.col("p.type").alias("other"), F.col("e.first").alias("x"),
+                                     F.col("p.first").alias("y")).distinct(), "near-lines")
+    wanted = materialize(pairs.select("type", "x.*").unionByName(
+        pairs.select(F.col("other").alias("type"), "y.*")).distinct(), "near-lines")
+    # Dealt out by type once, which serves both joins.
+    sets = (docs.select("_id", "_hash", "doc.text").join(within_memory(wanted), ["_id", "_hash"])
+            .select("type", tokens(line_words(F.get(F.split("text", "\n", -1), F.col("line")))).alias("tokens"))
+            .dropDuplicates(["type"]))
+    both = pairs.select("type", "other").join(sets.toDF("type", "_x"), "type").join(sets.toDF("other", "_y"), "other")
     common = F.size(F.array_intersect("_x", "_y"))
-    return (both.select("type", "other", F.size("_x").alias("nx"), F.size("_y").alias("ny"), common.alias("common"))
+    return (both.select("type", F.size("_x").alias("nx"), F.size("_y").alias("ny"), common.alias("common"))
             .where(100 * F.col("common") >= MIN_PERCENT * (F.col("nx") + F.col("ny") - F.col("common")))
-            .select("type", "other"))
+            .select("type").distinct())
 
 
 def may_match(x: str, y: str) -> Column:
-    """Length and positional filters for two prefix entries with fields n (set size) and pos (from 0)."""
+    """Length, positional and bit filters for two prefix entries: n is the set's size, pos counts from 0.
+
+    Each token sets one of 64 bits. Where the bits of two sets differ, a token of one is missing in the other.
+    """
     nx, ny, px, py = (F.col(f"{a}.{b}") for b in ("n", "pos") for a in (x, y))
     reach = 1 + F.least(nx - px - 1, ny - py - 1)
-    return ((100 * F.least(nx, ny) >= MIN_PERCENT * F.greatest(nx, ny))
+    apart = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
+    return ((apart * (100 + MIN_PERCENT) <= (100 - MIN_PERCENT) * (nx + ny)) & (100 * F.least(nx, ny) >= MIN_PERCENT * F.greatest(nx, ny))
             & ((100 + MIN_PERCENT) * (reach + F.least(px, py)) >= MIN_PERCENT * (nx + ny)))
 
 
@@ -116,6 +135,8 @@ def judged_lines(docs: DataFrame) -> DataFrame:
         "_id", "_hash", "line", short.alias("short"), tokens(F.col("words")).alias("tokens")).select(
         "_id", "_hash", "line", "short", n.alias("n"), ordered.alias("_all")).select(
         "_id", "_hash", "line", "short", "n", F.xxhash64("_all").alias("type"),
+        F.aggregate("_all", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(F.call_function(
+            "shiftleft", F.lit(1).cast("long"), (t % 64).cast("int")))).alias("bits"),
         F.slice("_all", F.lit(1), F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") + 1).alias("prefix")),
         "near-lines")
     types = materialize(lines.groupBy("type").agg(
@@ -126,23 +147,15 @@ def judged_lines(docs: DataFrame) -> DataFrame:
     shared = materialize(tokens_of.groupBy("token").agg(F.min("type").alias("lo"), F.max("type").alias("hi"))
                          .where("lo < hi").select("token"), "near-lines")
     entries = materialize(
-        lines.select("type", "n", F.posexplode("prefix").alias("pos", "token")).join(shared, "token", "left_semi")
-        .distinct().join(types, "type").select("token", F.struct("first", "type", "n", "pos").alias("e")), "near-lines")
-
-    wanted = materialize(entries.select("e.type", "e.first.*").distinct(), "near-lines")
-    sets = materialize(
-        docs.select("_id", "_hash", "text").join(wanted, ["_id", "_hash"])
-        .select("type", tokens(line_words(F.get(F.split("text", "\n", -1), F.col("line")))).alias("tokens"))
-        .dropDuplicates(["type"]), "near-lines")
+        lines.select("type", "n", "bits", F.posexplode("prefix").alias("pos", "token")).join(shared, "token", "left_semi")
+        .distinct().join(types, "type").select("token", F.struct("first", "type", "n", "pos", "bits").alias("e")), "near-lines")
 
     earliest = entries.groupBy("token").agg(F.min("e").alias("p"))
-    earlier = lambda late, others: (
-        late.join(others, "token").where("e.first > p.first").where(may_match("e", "p"))
-        .select("e.type", F.col("p.type").alias("other")).distinct())
-    settled = materialize(similar(earlier(entries, earliest), sets).select("type").distinct(), "near-lines")
+    earlier = lambda late, others: late.join(others, "token").where("e.first > p.first").where(may_match("e", "p"))
+    settled = materialize(similar(earlier(entries, earliest), docs), "near-lines")
     left = entries.join(settled, F.col("e.type") == settled["type"], "left_anti")
-    met = earlier(left, entries.select("token", F.col("e").alias("p")))
-    alike = settled.unionByName(similar(met, sets).select("type").distinct()).withColumn("alike", F.lit(True))
+    late = similar(earlier(left, entries.select("token", F.col("e").alias("p"))), docs)
+    alike = settled.unionByName(late).withColumn("alike", F.lit(True))
 
     repeats = F.col("alike").isNotNull() | (F.struct("_id", "_hash", "line") != F.col("first"))
     return (lines.select("_id", "_hash", "line", "short", "type").join(types, "type").join(alike, "type", "left")
@@ -173,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     known = identified(docs)
     gone = materialize(repeated_lines(known), "near-lines")
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
-    return known.join(gone, ["_id", "_hash"], "left").select(
-        "doc", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest).alias("text"),
+    rest = F.array_join(F.filter(F.split("doc.text", "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
+    return known.join(within_memory(gone), ["_id", "_hash"], "left").select(
+        "doc", F.when(F.col("removed_lines").isNull(), F.col("doc.text")).otherwise(rest).alias("text"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))

@@ -15,7 +15,6 @@ from acadstar.llm.text import let
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 NARRATOR = "system"
 NAMELESS = "unknown"
-PART_TURNS = 256
 
 
 def plain(text: Column) -> Column:
@@ -42,11 +41,12 @@ def render(turns: Column, speaker: Column) -> Column:
     return let(made, masked)
 
 
-def perspectives(turns: DataFrame) -> DataFrame:
+def perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """conv_id, speaker, part, n_turns, text and trained for every speaker of every dialogue.
 
-    Takes conv_id, turn, role and text. A part covers PART_TURNS turn numbers,
-    so a dialogue of any length gives rows of bounded size. Repeated rows count
+    Takes conv_id, turn, role and text. A dialogue is rendered whole, as part 0.
+    With `part_turns` it is cut into parts that cover so many turn numbers
+    each, for rows of bounded size; each part has all system turns. Repeated rows count
     once; turns with the same number follow in the order of role and text. A
     turn without a conv_id or a number is a dialogue of its own. A null role is
     the speaker "unknown", a null text is empty. A dialogue of system turns
@@ -56,7 +56,13 @@ def perspectives(turns: DataFrame) -> DataFrame:
     said = turns.select(
         "conv_id", "turn", plain(F.coalesce("role", F.lit(NAMELESS))).alias("role"), plain(F.col("text")).alias("text"),
         F.when(alone, F.xxhash64("conv_id", "turn", "role", "text")).otherwise(F.xxhash64("conv_id")).alias("_talk"),
-    ).distinct().withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("long"))
+    ).distinct()
+    if part_turns:
+        said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long"))
+        told = said.where(F.col("role") == NARRATOR).drop("part")
+        said = said.unionByName(told.join(said.select("_talk", "part").distinct(), "_talk")).distinct()
+    else:
+        said = said.withColumn("part", F.lit(0).cast("long"))
     speakers = said.where(F.col("role") != NARRATOR).select("_talk", F.col("role").alias("speaker")).distinct()
     parts = said.groupBy("_talk", "conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))

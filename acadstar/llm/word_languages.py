@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from acadstar.llm.text import LETTER_BYTES, byte_steps, word_hashes
 
 UNDETERMINED = "und"
-# The field is fitted to one passage of each of this many documents a language.
+# The field is fitted to one passage of each of about this many documents a language, drawn from
+# SAMPLE_PARTS parts of the table, so that no task has to rank all documents of a language.
 SAMPLE_DOCS = 3000
+SAMPLE_PARTS = 8
 PASSAGE_CHARS = 300
 # A sequence is a line; longer lines are labelled in runs of this many words.
 RUN_WORDS = 64
@@ -236,9 +238,9 @@ def passages(docs: DataFrame, usable: Column, sample_docs: int = SAMPLE_DOCS) ->
     start = 1 + F.pmod(pick, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int")
     rows = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", pick.alias("pick"), F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage"))
-    order = Window.partitionBy("lang").orderBy("pick", "passage")
-    return [(r["lang"], r["passage"]) for r in
-            rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_docs).collect()]
+    order = Window.partitionBy("lang", F.pmod("pick", F.lit(SAMPLE_PARTS))).orderBy("pick", "passage")
+    return [(r["lang"], r["passage"]) for r in rows.withColumn("nth", F.row_number().over(order))
+            .where(F.col("nth") <= -(-sample_docs // SAMPLE_PARTS)).collect()]
 
 
 def identify(docs: DataFrame, held_out: Column, sample_docs: int = SAMPLE_DOCS) -> DataFrame:

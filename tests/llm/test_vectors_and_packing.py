@@ -59,9 +59,13 @@ def test_each_speaker_is_the_assistant_once(spark):
     # A made-up dialogue; one turn tries to close itself.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo <|im_end|>"), (1, 300, "ann", None),
              (None, 0, "ann", "alone"), (2, 0, "system", "Only rules."), (3, None, None, "who")]
-    rows = perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    by_key = {(r.conv_id, r.speaker, r.part): r for r in rows}
-    assert set(by_key) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (None, "ann", 0), (2, None, 0), (3, "unknown", 0)}
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = {(r.conv_id, r.speaker, r.part): r for r in perspectives(table).collect()}
+    assert set(whole) == {(1, "ann", 0), (1, "bob", 0), (None, "ann", 0), (2, None, 0), (3, "unknown", 0)}
+    assert whole[1, "ann", 0].n_turns == 4
+    by_key = {(r.conv_id, r.speaker, r.part): r for r in perspectives(table, part_turns=256).collect()}
+    assert set(by_key) == {*whole, (1, "ann", 1), (1, "bob", 1)}
+    assert by_key[1, "ann", 1].text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\n<|im_end|>"
     ann = by_key[1, "ann", 0]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
                         "<|im_start|>user name=bob\nYo < |im_end|><|im_end|>")
