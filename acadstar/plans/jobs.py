@@ -21,6 +21,7 @@ from acadstar.operators.rejects import load_rejects
 from acadstar.operators.star import Star
 from acadstar.plans.warehouse import FACT_TABLES, EmptyTermError, Warehouse
 from acadstar.policy import DEFAULT_POLICY, Policy
+from acadstar.session import materialize
 from acadstar.sources import snapshots
 from acadstar.sources.tables import ALL_TABLES, Bundle
 
@@ -73,20 +74,29 @@ SCD1 = {"dim_term": ("term_id", "term_key", None),
         "dim_course": ("course_id", "course_key", ["course_name", "credits", "faculty_id", "faculty_name"])}
 
 
+def load_dimension(wh: Warehouse, name: str, batch: DataFrame, log: RunLog) -> DataFrame:
+    """Upsert a type-1 dimension and publish it as a new version; the log gets its inserted and updated rows."""
+    natural, key, updates = SCD1[name]
+    cols = [c for c in batch.columns if c != natural] if updates is None else updates
+    current = wh.read(name, _with_key(batch, key).schema)
+    before = current.count()
+    nxt, parts = merge.scd1_upsert(current, batch, natural, key, cols)
+    stored = wh.publish(name, nxt.select(*_with_key(batch, key).columns))
+    log.metric("rows_inserted", name, stored.count() - before)
+    log.metric("rows_updated", name, parts["updated"].count() if before else 0)
+    return stored
+
+
 def load_dimensions(wh: Warehouse, batches: dict[str, DataFrame], as_of: _dt.date, log: RunLog) -> None:
-    for name, (natural, key, updates) in SCD1.items():
-        batch = batches[name]
-        cols = [c for c in batch.columns if c != natural] if updates is None else updates
-        current = wh.read(name, _with_key(batch, key).schema) if not wh.exists(name) else wh.read(name)
-        nxt, _ = merge.scd1_upsert(current, batch, natural, key, cols)
-        wh.publish(name, nxt.select(*_with_key(batch, key).columns))
-    batch = batches["dim_student"]
-    if wh.exists("dim_student"):
-        dim = wh.read("dim_student")
-    else:
-        dim = wh.spark.createDataFrame([], empty_student_dim(batch).schema)
-    nxt = merge.scd2_merge(dim, batch, STUDENT_TRACKED, STUDENT_IN_PLACE, as_of)
-    wh.publish("dim_student", nxt)
+    for name in SCD1:
+        load_dimension(wh, name, batches[name], log)
+    load_students(wh, batches["dim_student"], as_of)
+
+
+def load_students(wh: Warehouse, batch: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Merge students into their versioned dimension and publish it."""
+    dim = wh.read("dim_student", empty_student_dim(batch).schema)
+    return wh.publish("dim_student", merge.scd2_merge(dim, batch, STUDENT_TRACKED, STUDENT_IN_PLACE, as_of))
 
 
 def _with_key(df: DataFrame, key: str) -> DataFrame:
@@ -131,6 +141,15 @@ def load_facts(wh: Warehouse, batches: dict[str, DataFrame], log: RunLog, replac
         wh.replace_partitions(name, wh.stage(name, b, log.run_id))
 
 
+def missing_terms(name: str, rows: DataFrame, terms: list[str], allow_empty: bool) -> list[str]:
+    """The terms without rows, which are an error unless `allow_empty` is set."""
+    present = {r[0] for r in rows.filter(F.col("term_id").isin(terms)).select("term_id").distinct().collect()}
+    missing = [t for t in terms if t not in present]
+    if missing and not allow_empty:
+        raise EmptyTermError(f"{name}: no rows for {missing}; pass allow_empty to empty them")
+    return missing
+
+
 def replace_term_facts(wh: Warehouse, rows: dict[str, DataFrame], log: RunLog, terms: list[str], allow_empty: bool
                        ) -> None:
     """Rebuild the partitions of `terms` from the batch alone, and add late rows of other terms.
@@ -143,10 +162,7 @@ def replace_term_facts(wh: Warehouse, rows: dict[str, DataFrame], log: RunLog, t
     staged, late, missing = {}, {}, {}
     for name, b in rows.items():
         staged[name] = wh.stage(name, b, log.run_id)
-        present = {r[0] for r in staged[name].filter(inside).select("term_id").distinct().collect()}
-        missing[name] = [t for t in terms if t not in present]
-        if missing[name] and not allow_empty:
-            raise EmptyTermError(f"{name}: no rows for {missing[name]}; pass allow_empty to empty them")
+        missing[name] = missing_terms(name, staged[name], terms, allow_empty)
         others = staged[name].filter(~inside)
         if wh.exists(name):
             grain = FACT_SPECS[name][0]
@@ -258,11 +274,17 @@ def resume_from_snapshot(spark: SparkSession, wh: Warehouse, zones: str, run_id:
 def incremental_term_load(spark: SparkSession, slice_bundle: Bundle, wh: Warehouse, term_id: str,
                           allow_empty: bool = False, as_of: _dt.date | None = None,
                           policy: Policy = DEFAULT_POLICY) -> RunLog:
-    """Upsert all dimensions, replace one term's facts from its slice, rebuild the summary."""
+    """Upsert all dimensions, replace one term's facts from its slice, rebuild the summary.
+
+    The facts are staged and checked before the first dimension is published,
+    so a refused load leaves every table as it was."""
     log = RunLog(snapshots.new_run_id() + f"_{term_id}")
     s = Star(slice_bundle, policy)
+    batches = {name: wh.stage(f"{name}-slice", batch, log.run_id) for name, batch in fact_batches(s).items()}
+    for name, batch in batches.items():
+        missing_terms(name, batch, [term_id], allow_empty)
     load_dimensions(wh, dimension_batches(s), as_of or _dt.date.today(), log)
-    load_facts(wh, fact_batches(s), log, replace_terms=[term_id], allow_empty=allow_empty)
+    load_facts(wh, batches, log, replace_terms=[term_id], allow_empty=allow_empty)
     store_rejects(wh, slice_bundle, log, policy)
     rebuild_summary(wh, policy)
     log.metric("run_status", "success", 1)
@@ -288,10 +310,20 @@ def weekly_refresh(wh: Warehouse, source_students: DataFrame, as_of: _dt.date, s
 
 
 def rekey_facts(wh: Warehouse, dim: DataFrame, tag: str) -> None:
-    """Move every fact of a closed student version onto the student's current version."""
-    moves = merge.key_moves(dim)
+    """Move every fact of a closed student version onto the student's current version.
+
+    Only terms that hold such facts are written again."""
+    moves = materialize(merge.key_moves(dim), "key-moves")
     for name in FACT_TABLES:
         if not wh.exists(name):
             continue
-        moved = merge.rekey(wh.read(name), moves)
-        wh.replace_partitions(name, wh.stage(name, moved, tag))
+        facts = wh.read(name)
+        held = facts.join(moves, facts["student_key"] == moves["old_key"], "left_semi").select("term_id").distinct()
+        terms = [r[0] for r in held.collect()]
+        if terms:
+            wh.replace_partitions(name, wh.stage(name, merge.rekey(facts.filter(F.col("term_id").isin(terms)), moves), tag))
+
+
+def rekey_summary(wh: Warehouse, dim: DataFrame) -> DataFrame:
+    """The same for the stored summary, where no rebuild follows."""
+    return wh.publish("student_summary", merge.rekey(wh.read("student_summary"), merge.key_moves(dim)))

@@ -34,10 +34,10 @@ def write_snapshot(frames: dict[str, DataFrame], zone_root: str, run_id: str) ->
     """Write every non-empty table under its run id; returns 1 per written table, 0 per skipped one.
 
     Each table is written with static partition overwrite of its own
-    `run_id=` folder only, so earlier runs are never touched."""
+    `run_id=` folder only, so earlier runs are never touched. The columns that
+    hold a table's order go along, as the first row of a key counts."""
     written = {}
     for name, df in frames.items():
-        df = df.drop(*[c for c in ARRIVAL if c in df.columns])
         if df.isEmpty():
             written[name] = 0
             continue
@@ -96,8 +96,7 @@ def roundtrip_report(written: dict[str, DataFrame], read_back: dict[str, DataFra
     difference, so no table is brought to the driver."""
     parts = []
     for name, w in written.items():
-        w = w.drop(*[c for c in ARRIVAL if c in w.columns])
-        r = read_back[name]
+        w, r = w.drop(*ARRIVAL), read_back[name].drop(*ARRIVAL)
         same_schema = [(f.name, f.dataType) for f in w.schema] == [(f.name, f.dataType) for f in r.schema]
         nw = w.agg(F.count(F.lit(1)).cast("long").alias("n"))
         nr = r.agg(F.count(F.lit(1)).cast("long").alias("n"))

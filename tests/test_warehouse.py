@@ -84,3 +84,38 @@ def test_alerts_fire_for_samples_without_a_label_too(spark):
                         AlertRule("error", ">", 100, 60)).collect()
     assert sorted((r.label or 0, r.run_start, r.fires_at, r.run_end, r.samples) for r in got) == [
         (label, at(0), at(70), at(90), 4) for label in (0, 1)]
+
+
+def test_only_terms_with_facts_of_closed_versions_are_written_again(spark, loaded, tmp_path):
+    jobs.load_facts(loaded, {"fact_grade": fact_rows(spark, ("S2", "C", "T3", 1))}, jobs.RunLog("more"))
+    files = lambda term: sorted(p.name for p in (tmp_path / "fact_grade" / f"term_id={term}").glob("*.parquet"))
+    before = {t: files(t) for t in ("T1", "T3")}
+    dim = spark.createDataFrame([("S1", 1, False), ("S1", 5, True), ("S2", 2, True)], "student_id string, student_key long, is_current boolean")
+    jobs.rekey_facts(loaded, dim, "moved")
+    assert files("T3") == before["T3"] and files("T1") != before["T1"]
+    for name in ("fact_grade", "fact_enrollment"):
+        assert {(r.student_id, r.student_key) for r in loaded.read(name).collect()} <= {("S1", 5), ("S2", 2)}
+    assert loaded.read("fact_grade").count() == 3
+
+
+def test_a_refused_term_load_publishes_nothing(spark, tmp_path):
+    """Made-up registrar with one student; the slice has a new course but no grades for the term."""
+    course = {"course_id": "C", "course_name": "c", "credits": 3}
+    before = bundle(spark, student=[{"student_id": "S1"}], course=[course], term=[{"term_id": "T1"}])
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.load_dimensions(wh, jobs.dimension_batches(Star(before)), dt.date(2025, 1, 1), jobs.RunLog("first"))
+    again = before.replace(course=bundle(spark, course=[course, {**course, "course_id": "D"}])["course"])
+    with pytest.raises(EmptyTermError):
+        jobs.incremental_term_load(spark, again, wh, "T1")
+    assert wh.read("dim_course").count() == 1 and not wh.exists("fact_grade")
+
+
+def test_a_type_1_dimension_keeps_its_keys_and_counts_what_it_did(spark, tmp_path):
+    wh, log = Warehouse(spark, str(tmp_path)), jobs.RunLog("courses")
+    columns = "course_id string, course_name string, credits int, faculty_id string, faculty_name string, lab_hours int"
+    load = lambda *rows: jobs.load_dimension(wh, "dim_course", spark.createDataFrame(rows, columns), log)
+    load(("B", "b", 1, "F", "f", 5), (" ", "blank", 1, "F", "f", 5), (None, "none", 1, "F", "f", 5))
+    got = {r.course_id: r for r in load(("A", "a", 2, "F", "f", 7), ("B", "new", 2, "F", "f", 7)).collect()}
+    assert (got["B"].course_key, got["B"].course_name, got["B"].credits, got["B"].lab_hours) == (1, "new", 2, 5)
+    assert (got["A"].course_key, got["A"].lab_hours, len(got)) == (2, 7, 2)
+    assert [(m[2], m[4]) for m in log.metrics] == [("rows_inserted", 1), ("rows_updated", 0), ("rows_inserted", 1), ("rows_updated", 1)]
