@@ -91,21 +91,32 @@ def rarity_levels(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(levels)), ",").cast("array<long>")
 
 
-def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The types `e` of the pairs (e, p) whose full token sets are as similar as MIN_PERCENT."""
-    pairs = materialize(pairs.select("e.type", F.col("p.type").alias("other"), F.col("e.first").alias("x"),
-                                     F.col("p.first").alias("y")).distinct(), "near-lines")
-    wanted = materialize(pairs.select("type", "x.*").unionByName(
-        pairs.select(F.col("other").alias("type"), "y.*")).distinct(), "near-lines")
-    # Dealt out by type once, which serves both joins.
-    sets = (docs.select("_id", "_hash", "doc.text").join(within_memory(wanted), ["_id", "_hash"])
-            .select("type", tokens(line_words(F.get(F.split("text", "\n", -1), F.col("line")))).alias("tokens"))
-            .dropDuplicates(["type"]))
-    both = pairs.select("type", "other").join(sets.toDF("type", "_x"), "type").join(sets.toDF("other", "_y"), "other")
-    common = F.size(F.array_intersect("_x", "_y"))
-    return (both.select("type", F.size("_x").alias("nx"), F.size("_y").alias("ny"), common.alias("common"))
-            .where(100 * F.col("common") >= MIN_PERCENT * (F.col("nx") + F.col("ny") - F.col("common")))
-            .select("type").distinct())
+def similar(pairs: DataFrame, types: DataFrame, docs: DataFrame) -> DataFrame:
+    """The types `e` of the pairs (e, p) whose full token sets are as similar as MIN_PERCENT.
+
+    Most pairs fail, so they first meet as sets of 15-bit hashes, a quarter of
+    the size. Tokens that share a hash are counted as common, which never
+    makes the overlap too small.
+    """
+    pairs = materialize(pairs.select("e.type", F.col("p.type").alias("other")).distinct(), "near-lines")
+    wanted = materialize(pairs.select("type").union(pairs.select("other")).distinct().join(types, "type")
+                         .select("type", "first.*"), "near-lines")
+    sets = materialize(
+        docs.select("_id", "_hash", "doc.text").join(within_memory(wanted), ["_id", "_hash"])
+        .select("type", tokens(line_words(F.get(F.split("text", "\n", -1), F.col("line")))).alias("set"))
+        .dropDuplicates(["type"]).withColumn("n", F.size("set")), "near-lines")
+    brief = sets.select("type", "n", F.array_distinct(
+        F.transform("set", lambda t: t.bitwiseAND(0x7FFF).cast("short"))).alias("set"))
+
+    def passing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        both = (pairs.join(sets.select("type", F.struct("n", "set").alias("x")), "type")
+                .join(sets.select(F.col("type").alias("other"), F.struct("n", "set").alias("y")), "other"))
+        merged = F.least(F.col("x.n") - F.size("x.set"), F.col("y.n") - F.size("y.set"))
+        common = F.size(F.array_intersect("x.set", "y.set")) + merged
+        return (both.select("type", "other", (F.col("x.n") + F.col("y.n")).alias("n"), common.alias("common"))
+                .where(100 * F.col("common") >= MIN_PERCENT * (F.col("n") - F.col("common"))).select("type", "other"))
+
+    return passing(materialize(passing(pairs, brief), "near-lines"), sets).select("type").distinct()
 
 
 def may_match(x: str, y: str) -> Column:
@@ -152,9 +163,9 @@ def judged_lines(docs: DataFrame) -> DataFrame:
 
     earliest = entries.groupBy("token").agg(F.min("e").alias("p"))
     earlier = lambda late, others: late.join(others, "token").where("e.first > p.first").where(may_match("e", "p"))
-    settled = materialize(similar(earlier(entries, earliest), docs), "near-lines")
+    settled = materialize(similar(earlier(entries, earliest), types, docs), "near-lines")
     left = entries.join(settled, F.col("e.type") == settled["type"], "left_anti")
-    late = similar(earlier(left, entries.select("token", F.col("e").alias("p"))), docs)
+    late = similar(earlier(left, entries.select("token", F.col("e").alias("p"))), types, docs)
     alike = settled.unionByName(late).withColumn("alike", F.lit(True))
 
     repeats = F.col("alike").isNotNull() | (F.struct("_id", "_hash", "line") != F.col("first"))
