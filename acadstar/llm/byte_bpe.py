@@ -7,14 +7,22 @@ with the merge table, contracts the leftmost pair of lowest rank per
 pre-token, and ends when no pair is left. Decoding joins ids with the
 vocabulary and puts the pieces together in order of position.
 
-Prose repeats its words, so both directions keep what they have worked out,
-up to KEPT entries in a task, and start afresh beyond that.
+Prose repeats its words, so both directions keep what they have worked out
+for as long as the worker process lives: the KEPT latest entries, and those of
+the KEPT before them that are still in use.
+
+A very long pre-token, such as an encoded image, is worked out in overlapping
+windows. Two windows are joined where they agree on the symbols on both sides
+of a cut: byte-pair encoding is settled by neighbouring symbols, so the whole
+is what the pre-token gives in one piece. Where windows never agree, wider ones
+take their place, up to the whole pre-token.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +37,31 @@ from acadstar.llm.text import byte_steps
 WHITE = r"\t-\r \x85\xa0  -     　"
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + WHITE + r"\p{L}\p{N}]+|["
              + WHITE + r"]+(?![^" + WHITE + r"])|[" + WHITE + "]+")
-WORDS_PER_QUERY = 30_000
+# Rows that the steps of one recursive query may add up to, at most.
+ROWS_PER_QUERY = 8_000_000
 KEPT = 300_000
+# Bytes of the first windows of a long pre-token. Half of it is a multiple of 2, 3 and 4, as are the bytes of a character.
+WINDOW = 192
 
+# place: the pre-token's number in the upper 32 bits, the position in the lower ones. pair: two symbols, likewise.
 ENCODE_SQL = """
-WITH RECURSIVE step(round, word, pos, sym) AS (
-  SELECT 0, word, pos, sym FROM symbols
+WITH RECURSIVE step(round, place, sym) AS (
+  SELECT 0, place, sym FROM symbols
   UNION ALL
   (WITH near AS (
-     SELECT *, lead(sym) OVER w AS following, lag(pos) OVER w AS before
-     FROM step WINDOW w AS (PARTITION BY word ORDER BY pos)),
+     SELECT *, lead(place) OVER w AS next, lead(sym) OVER w AS following, lag(place) OVER w AS before
+     FROM step WINDOW w AS (ORDER BY place)),
    best AS (
-     SELECT word, min({rank: merged, pos: pos}) AS best
-     FROM near JOIN merges ON sym = first AND following = second GROUP BY word)
-   SELECT round + 1, near.word, pos, CASE WHEN pos = best.pos THEN best.rank ELSE sym END
-   FROM near JOIN best USING (word) WHERE before IS DISTINCT FROM best.pos)
+     SELECT place >> 32 AS word, min(merged::BIGINT << 32 | (place & 4294967295)) AS best
+     FROM near JOIN merges ON pair = (sym::BIGINT << 32 | following)
+     WHERE next >> 32 = place >> 32 GROUP BY word),
+   pick AS (SELECT word, word << 32 | (best & 4294967295) AS chosen, (best >> 32)::INTEGER AS merged FROM best)
+   SELECT round + 1, place, CASE WHEN place = chosen THEN merged ELSE sym END
+   FROM near JOIN pick ON word = place >> 32 WHERE before IS DISTINCT FROM chosen)
 )
-SELECT word, list(sym ORDER BY pos) AS ids
-FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round)
+SELECT word, list(sym ORDER BY place) AS ids
+FROM step JOIN (SELECT place >> 32 AS word, max(round) AS last FROM step GROUP BY word)
+  ON word = place >> 32 AND round = last
 GROUP BY word ORDER BY word
 """
 
@@ -62,8 +77,26 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+class Recent(dict):
+    """Worked-out entries: the latest KEPT, and behind them the KEPT before those."""
+
+    def __init__(self):
+        self.older = {}
+
+    def missing(self, keys: set) -> list:
+        """Those of `keys` that have to be worked out; afterwards, and once those are added, all are here."""
+        absent = keys - self.keys()
+        if len(self) + len(absent) > KEPT:
+            self.older = dict(self)
+            self.clear()
+            absent = keys
+        found = absent & self.older.keys()
+        self.update((k, self.older[k]) for k in found)
+        return list(absent - found)
+
+
 class Codec:
-    """One task's merge table, vocabulary and the pre-tokens it has worked out."""
+    """A worker's merge table, vocabulary and the pre-tokens it has worked out. Lists of ids are int32 bytes here."""
 
     def __init__(self, rank_file: bytes):
         import duckdb
@@ -71,20 +104,24 @@ class Codec:
         lines = [line.split() for line in rank_file.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.bytes_to_id = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items()
+        self.id_bytes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.id_bytes[list(self.ranks.values())] = [len(t) for t in self.ranks]
+        pairs = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], r) for t, r in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        first, second, merged = zip(*pairs) if pairs else ((), (), ())
+        pair, merged = zip(*pairs) if pairs else ((), ())
         self.db = duckdb.connect(config={"threads": 1})
-        for name, columns in (("merges", {"first": first, "second": second, "merged": merged}),
-                              ("vocabulary", {"id": list(self.ranks.values()), "piece": list(self.ranks)})):
-            table = pa.table({k: pa.array(v, pa.binary() if k == "piece" else pa.int32()) for k, v in columns.items()})
+        for name, table in (
+                ("merges", pa.table({"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int32())})),
+                ("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "piece": list(self.ranks)}))):
             self.db.register("given", table)
             self.db.sql("SELECT * FROM given").create(name)
             self.db.unregister("given")
         self.split = regex.compile(PRE_TOKEN)
         self.spaced = regex.compile(f"[{WHITE}] | [{WHITE}]|\0")
-        self.chunk_ids: dict[str, np.ndarray] = {}
-        self.run_bytes: dict[bytes, bytes] = {}
+        self.opens_run = np.zeros(len(self.id_bytes), bool)
+        self.opens_run[[r for t, r in self.ranks.items() if t[:1] == b" "]] = True
+        self.chunk_ids = Recent()
+        self.run_bytes = Recent()
 
     def run(self, sql: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
@@ -94,22 +131,41 @@ class Codec:
             self.db.unregister(name)
         return out
 
-    def merge(self, pre_tokens: list[str]) -> list[np.ndarray]:
-        """Ids of each pre-token, by the recursive query."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, by the recursive query."""
         out = []
-        for at in range(0, len(pre_tokens), WORDS_PER_QUERY):
-            encoded = [w.encode() for w in pre_tokens[at:at + WORDS_PER_QUERY]]
-            size = np.array([len(w) for w in encoded])
+        rows = np.cumsum([len(w) ** 2 for w in words]) // ROWS_PER_QUERY
+        cuts = [0, *(np.flatnonzero(np.diff(rows)) + 1).tolist(), len(words)]
+        for part in (words[a:b] for a, b in zip(cuts, cuts[1:]) if b > a):
+            size = np.array([len(w) for w in part])
             start = np.cumsum(size) - size
             table = self.run(ENCODE_SQL, symbols=pa.table({
-                "word": np.repeat(np.arange(len(size), dtype=np.int32), size),
-                "pos": (np.arange(size.sum()) - np.repeat(start, size)).astype(np.int32),
-                "sym": self.bytes_to_id[np.frombuffer(b"".join(encoded), np.uint8)]}))
-            ids = table["ids"].combine_chunks()
-            ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-            out += np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1] - ids.offsets[0].as_py())
+                "place": np.arange(size.sum()) + np.repeat((np.arange(len(size)) << 32) - start, size),
+                "sym": self.bytes_to_id[np.frombuffer(b"".join(part), np.uint8)]}))
+            out += slices(table["ids"], lambda ids: (ids.to_numpy().tobytes(), np.arange(len(ids) + 1) * 4))
         return out
 
+    def merge_long(self, word: bytes) -> bytes:
+        """Ids of one long word, from windows that overlap by half."""
+        width = WINDOW
+        while width < len(word):
+            step = width // 2
+            starts = range(0, len(word) - step, step)
+            parts = [np.frombuffer(i, np.int32) for i in self.merge([word[s:s + width] for s in starts])]
+            cuts = [s + np.cumsum(self.id_bytes[p])[:-1] for s, p in zip(starts, parts)]
+            out, since = [], 0
+            for left, right, x, y in zip(parts, parts[1:], cuts, cuts[1:]):
+                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+                agree = np.flatnonzero((left[i] == right[j]) & (left[i + 1] == right[j + 1]))
+                if not len(agree):
+                    break
+                out.append(left[since:i[agree[0]] + 1])
+                since = j[agree[0]] + 1
+            else:
+                return np.concatenate([*out, parts[-1][since:]]).tobytes()
+            width *= 2
+        return self.merge([word])[0]
+
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that encode alone as they do in place: cut before single spaces, else by pre-token."""
         if self.spaced.search(text):
@@ -119,26 +175,20 @@ class Codec:
 
     def encode(self, texts: list[str]) -> pa.Array:
         parts = [self.chunks(t) for t in texts]
-        fresh = {c for p in parts for c in p if c not in self.chunk_ids}
+        fresh = self.chunk_ids.missing(set().union(*parts))
         if fresh:
-            if len(self.chunk_ids) + len(fresh) > KEPT:
-                self.chunk_ids.clear()
-                fresh = {c for p in parts for c in p}
-            pieces = {c: self.split.findall(c) for c in fresh}
-            pre_tokens = list({w for p in pieces.values() for w in p})
-            ids = dict(zip(pre_tokens, self.merge(pre_tokens)))
-            for c, p in pieces.items():
-                self.chunk_ids[c] = ids[p[0]] if len(p) == 1 else np.concatenate([ids[w] for w in p])
-        found = [list(map(self.chunk_ids.__getitem__, p)) for p in parts]
-        rows = [np.concatenate(f) if f else np.zeros(0, np.int32) for f in found]
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.zeros(0, np.int32))
+            pieces = [[w.encode() for w in self.split.findall(c)] for c in fresh]
+            words = {w for p in pieces for w in p}
+            short = [w for w in words if len(w) <= WINDOW]
+            ids = dict(zip(short, self.merge(short)))
+            ids.update((w, self.merge_long(w)) for w in words if len(w) > WINDOW)
+            self.chunk_ids.update((c, b"".join([ids[w] for w in p])) for c, p in zip(fresh, pieces))
+        rows = [b"".join(map(self.chunk_ids.__getitem__, p)) for p in parts]
+        offsets = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows]))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Bytes of each id list; ids are looked up in runs, each of which starts at a token with a leading space."""
-        if not hasattr(self, "opens_run"):
-            self.opens_run = np.zeros(max(self.ranks.values()) + 1, bool)
-            self.opens_run[[r for t, r in self.ranks.items() if t[:1] == b" "]] = True
         values = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
         edges = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
         opens = self.opens_run[values]
@@ -146,29 +196,42 @@ class Codec:
         cuts = np.append(np.flatnonzero(opens), len(values))
         raw, at = values.tobytes(), (cuts * 4).tolist()
         runs = [raw[a:b] for a, b in zip(at, at[1:])]
-        fresh = {r for r in runs if r not in self.run_bytes}
+        fresh = self.run_bytes.missing(set(runs))
         if fresh:
-            if len(self.run_bytes) + len(fresh) > KEPT:
-                self.run_bytes.clear()
-                fresh = set(runs)
-            fresh = list(fresh)
             size = np.array([len(r) // 4 for r in fresh])
             table = self.run(DECODE_SQL, ids=pa.table({
                 "run": np.repeat(np.arange(len(size), dtype=np.int32), size),
                 "pos": np.arange(size.sum(), dtype=np.int64),
                 "id": np.frombuffer(b"".join(fresh), np.int32)}))
-            self.run_bytes.update(zip(fresh, map(b"".join, table["pieces"].to_pylist())))
+            self.run_bytes.update(zip(fresh, slices(table["pieces"], lambda pieces: (
+                pieces.buffers()[2].to_pybytes(),
+                np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1, 4 * pieces.offset)))))
         texts = list(map(self.run_bytes.__getitem__, runs))
         first = np.searchsorted(cuts[:-1], edges).tolist()
         return pa.array([b"".join(texts[a:b]) for a, b in zip(first, first[1:])], pa.large_binary())
 
 
+def slices(lists: pa.ChunkedArray, flat: Callable[[pa.Array], tuple[bytes, np.ndarray]]) -> list[bytes]:
+    """The bytes of each list, given how its values lie in one run of bytes: the run, and where each value starts."""
+    out = []
+    for chunk in lists.chunks:
+        data, places = flat(chunk.flatten())
+        at = places[np.append(0, np.cumsum(chunk.value_lengths().to_numpy()))].tolist()
+        out += [data[a:b] for a, b in zip(at, at[1:])]
+    return out
+
+
+@lru_cache(maxsize=1)
+def worker_codec(rank_file: bytes) -> Codec:
+    """The worker process's codec, which its later tasks go on using."""
+    return Codec(rank_file)
+
+
 def round_trip_batches(batches: Iterator[pa.RecordBatch], rank_file: bytes, keys: list[str], encode: bool,
                        decode: bool) -> Iterator[pa.RecordBatch]:
     """Keys, then token_ids and/or decoded, for the batch column `text` or `token_ids`."""
-    codec = None
     for batch in batches:
-        codec = codec or Codec(rank_file)
+        codec = worker_codec(rank_file)
         kept = [batch.column(k) for k in keys]
         source = batch.column("text" if encode else "token_ids")
         steps = [(at, len(o) - 1) for at, _, o in byte_steps(source)] if encode else [

@@ -1,4 +1,6 @@
 import os
+import random
+import string
 
 import pytest
 import sentencepiece
@@ -32,6 +34,16 @@ def test_byte_bpe_matches_the_library_and_round_trips(texts):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_very_long_words_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(path))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    rng = random.Random(4)
+    words = ["".join(rng.choices(letters, k=n)) for letters in (string.ascii_letters, "ab", "the", "aé漢", "=-_*", "漢", "é")
+             for n in (193, 700, 5000)] + ["".join(rng.choices(string.ascii_letters, k=100_000))]
+    assert codec.encode(words).to_pylist() == library.encode_ordinary_batch(words)
+
+
 def test_token_counts_match_the_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
