@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import audit, conform, dedup, facts, faults, quality, reports, rules, summary, transcript
+from acadstar.operators import audit, conform, dedup, facts, faults, quality, reports, retention, rules, summary, transcript
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -141,6 +141,10 @@ def cohort_summary(spark, base_dir) -> DataFrame:
     return reports.cohort_summary(star(spark, base_dir))
 
 
+def cohort_retention(spark, base_dir) -> DataFrame:
+    return retention.cohort_retention(star(spark, base_dir))
+
+
 def term_performance(spark, base_dir) -> DataFrame:
     return reports.term_performance(star(spark, base_dir))
 
@@ -389,6 +393,13 @@ def load_rejects(spark, base_dir) -> DataFrame:
     return jobs.store_rejects(wh, s.b, log)
 
 
+def recover_rejects(spark, base_dir) -> DataFrame:
+    """Load the feeds as given, then with mended term codes; the conduct and finance facts won back."""
+    from acadstar.plans import jobs, recovery
+    wh = _loaded(spark, base_dir, ("fact_conduct", "fact_finance"))
+    return recovery.recover_rejects(wh, bundle(spark, base_dir), jobs.RunLog("recovery"))
+
+
 def upsert_fact_conduct(spark, base_dir) -> DataFrame:
     """The conduct fact table after loading the same feed twice (the second load changes nothing)."""
     return _loaded(spark, base_dir, ("fact_conduct",), loads=2).read("fact_conduct").select(

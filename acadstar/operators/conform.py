@@ -177,14 +177,18 @@ def _clip0(c: str):
     return F.greatest(F.coalesce(F.col(c), F.lit(0).cast("long")), F.lit(0).cast("long")).cast("long").alias(c)
 
 
-def conform_finance(finance: DataFrame) -> DataFrame:
-    """Typed finance records, one per normalised student and term (the last to arrive)."""
+def latest_finance(finance: DataFrame) -> DataFrame:
+    """Last finance record per normalised (student, term) in file then record order, with every raw field."""
     keyed = finance.withColumnRenamed("student_id", "raw_student_id").withColumnRenamed(
         "term_id", "raw_term_id").select(
         norm_id("raw_student_id").alias("student_id"), trim_ws("raw_term_id").alias("term_id"), "*")
-    last = keep_last(keyed, ["student_id", "term_id"], ["file_name", "record_no"])
+    return keep_last(keyed, ["student_id", "term_id"], ["file_name", "record_no"])
+
+
+def conform_finance(finance: DataFrame) -> DataFrame:
+    """Typed finance records, one per normalised student and term (the last to arrive)."""
     iso = F.col("last_payment_date")
-    return last.select(
+    return latest_finance(finance).select(
         "student_id", "term_id", _clip0("amount_due"), _clip0("amount_paid"), _clip0("balance"),
         F.coalesce(F.col("has_waiver"), F.lit(False)).alias("has_waiver"), "waiver_reason", _clip0("waiver_amount"),
         F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(iso, "yyyy-MM-dd")).alias(

@@ -55,12 +55,17 @@ class Warehouse:
         found = [(int(n[1:].split("-")[0]), f"{self.path(name)}/{n}") for n in names if n.startswith("v")]
         return sorted(v for v in found if _exists(self.spark, f"{v[1]}/_SUCCESS"))
 
+    def _has_terms(self, name: str) -> bool:
+        """Whether a fact table has any term partition; a load without rows writes none."""
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(root) and any(f.getPath().getName().startswith(f"{PARTITION}=") for f in fs.listStatus(root))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The published rows of a table; an empty frame (with `schema`) before the first load."""
         if name in FACT_TABLES:
-            path = self.path(name)
-            if _exists(self.spark, path):
-                return self.spark.read.parquet(path)
+            if self._has_terms(name):
+                return self.spark.read.parquet(self.path(name))
         else:
             versions = self._versions(name)
             if versions:
@@ -72,7 +77,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         if name in FACT_TABLES:
-            return _exists(self.spark, self.path(name))
+            return self._has_terms(name)
         return bool(self._versions(name))
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
