@@ -13,7 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acadstar.operators import audit, conform, dedup, facts, faults, quality, reports, retention, rules, summary, transcript
+from acadstar.operators import (
+    audit, conform, dedup, facts, faults, quality, reports, retention, rules, severity, summary, transcript,
+)
 from acadstar.operators.star import Star
 from acadstar.policy import DEFAULT_POLICY
 from acadstar.sources.tables import Bundle, load_bundle
@@ -145,6 +147,10 @@ def cohort_retention(spark, base_dir) -> DataFrame:
     return retention.cohort_retention(star(spark, base_dir))
 
 
+def grading_severity(spark, base_dir) -> DataFrame:
+    return severity.grading_severity(star(spark, base_dir))
+
+
 def term_performance(spark, base_dir) -> DataFrame:
     return reports.term_performance(star(spark, base_dir))
 
