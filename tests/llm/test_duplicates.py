@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from acadstar.llm import near_lines
 from acadstar.llm.components import smallest_reachable
 from acadstar.llm.near_copies import drop_near_copies, near_copies
 from acadstar.llm.near_lines import drop_repeated_lines
@@ -107,3 +108,23 @@ def test_lines_of_five_words_repeat_and_shorter_ones_go_only_with_their_text(spa
             (4, f"{five}\nno sir"), (5, "yes sir\nno sir")]
     rows = drop_repeated_lines(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)).collect()
     assert {r.doc.doc_id: r.removed_lines for r in rows} == {1: [], 2: [0, 1, 3], 3: [1], 4: [0], 5: []}
+
+
+def test_lines_that_share_only_common_words_are_not_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = []
+    for i in range(1500):
+        common = [rng.choice(("the", "of", "and", "in", "to", "is", "it", "was")) for _ in range(40)]
+        lines.append(" ".join(common + [f"w{i}x{k}" for k in range(84)]))
+    lines.append(lines[0] + " more")
+    compared = []
+    full = near_lines.similar
+
+    def similar(pairs, *tables):
+        compared.append(pairs.select("e.type", "p.type").distinct().count())
+        return full(pairs, *tables)
+
+    monkeypatch.setattr(near_lines, "similar", similar)
+    rows = drop_repeated_lines(spark.createDataFrame([(i, t, "x") for i, t in enumerate(lines)], SCHEMA)).collect()
+    assert [r.doc.doc_id for r in rows if r.removed_lines] == [1500]
+    assert sum(compared) < 10
