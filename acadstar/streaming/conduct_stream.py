@@ -1,11 +1,12 @@
 """Conduct files ingested continuously as they land.
 
 A Structured Streaming file source reads new conduct files from a landing
-folder; `foreachBatch` merges each micro-batch into a table of the latest raw
-row per normalised (student, term), keeping the row with the greatest
-(file_name, line_no). That merge is associative and idempotent, so stopping
-and restarting from the checkpoint, re-delivering a file, or splitting files
-across batches all end in the same table. The conduct fact is that table
+folder; `foreachBatch` adds the latest raw row per normalised (student, term)
+of each micro-batch to a table, and readers of that table keep the row with the
+greatest (file_name, line_no). A batch so costs what it holds, however large the
+table has grown. The merge is associative and idempotent: stopping and
+restarting from the checkpoint, re-delivering a file, or splitting files across
+batches all end in the same fact table. The conduct fact is that table merged,
 conformed and resolved; unresolved rows go to a reject table.
 """
 
@@ -27,19 +28,17 @@ REJECTS = "conduct_rejects"
 
 def _merge_batch(wh: Warehouse, batch: DataFrame) -> None:
     raw_cols = SCHEMAS["conduct"].fieldNames()
-    incoming = batch.select(*raw_cols)
-    if wh.exists(LATEST):
-        incoming = incoming.unionByName(wh.read(LATEST).select(*raw_cols))
     # latest_conduct normalises the key and keeps the greatest (file_name, line_no) per key
-    latest = latest_conduct(incoming).select(
+    latest = latest_conduct(batch.select(*raw_cols)).select(
         "file_name", "line_no", F.col("raw_student_id").alias("student_id"), F.col("raw_term_id").alias("term_id"),
         *[c for c in raw_cols if c not in ("file_name", "line_no", "student_id", "term_id")])
-    wh.publish(LATEST, wh.stage(LATEST, latest, "batch"))
+    latest.write.mode("append").parquet(wh.path(LATEST))
 
 
 def publish_fact(wh: Warehouse, keys: Bundle) -> DataFrame:
-    """Conform the latest raw rows, publish the resolved ones as the fact and the rest as rejects."""
-    typed = resolve_surrogate_keys(conform_conduct(wh.read(LATEST)), keys)
+    """Merge and conform the rows of all batches, publish the resolved ones as the fact and the rest as rejects."""
+    rows = wh.spark.read.schema(SCHEMAS["conduct"]).parquet(wh.path(LATEST))
+    typed = wh.stage(FACT, resolve_surrogate_keys(conform_conduct(rows), keys), "resolved")
     wh.publish(REJECTS, typed.filter(F.col("reason").isNotNull()))
     return wh.publish(FACT, typed.filter(F.col("reason").isNull()).drop("reason"))
 
