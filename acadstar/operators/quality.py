@@ -378,9 +378,9 @@ def quality_gate(tables: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY)
     rs = rs.select(F.lit("registrar_summary").alias("suite"), "evaluated", "passed",
                    (F.col("evaluated") - F.col("passed")).cast("int").alias("failed"))
     per_suite = per_suite.unionByName(rs)
-    total = per_suite.agg(F.lit("all").alias("suite"), F.sum("evaluated").cast("int").alias("evaluated"),
-                          F.sum("passed").cast("int").alias("passed"), F.sum("failed").cast("int").alias("failed"))
-    rows = per_suite.unionByName(total)
+    # One pass gives the suites and their total; a union of both would evaluate every rule twice.
+    rows = per_suite.rollup("suite").agg(*[F.sum(c).cast("int").alias(c) for c in ("evaluated", "passed", "failed")])
+    rows = rows.withColumn("suite", F.coalesce("suite", F.lit("all")))
     sizes = None
     for name in ("student", "grade", "conduct", "finance", "registrar_summary"):
         c = tables[name].select(F.lit(1).alias("x")).limit(1)

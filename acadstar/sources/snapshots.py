@@ -30,15 +30,19 @@ def table_dir(zone_root: str, table: str) -> str:
     return f"{zone_root.rstrip('/')}/{table}"
 
 
-def write_snapshot(frames: dict[str, DataFrame], zone_root: str, run_id: str) -> dict[str, int]:
+def write_snapshot(frames: dict[str, DataFrame], zone_root: str, run_id: str, skip_empty: bool = True) -> dict[str, int]:
     """Write every non-empty table under its run id; returns 1 per written table, 0 per skipped one.
 
+    With `skip_empty` off, tables without rows are written too. That suits
+    derived tables: looking for a row first would compute them twice, and no
+    declared schema stands in for one that is absent.
+
     Each table is written with static partition overwrite of its own
     `run_id=` folder only, so earlier runs are never touched. The columns that
     hold a table's order go along, as the first row of a key counts."""
     written = {}
     for name, df in frames.items():
-        if df.isEmpty():
+        if skip_empty and df.isEmpty():
             written[name] = 0
             continue
         path = f"{table_dir(zone_root, name)}/run_id={run_id}"

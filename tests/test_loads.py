@@ -75,3 +75,25 @@ def test_a_full_load_keeps_its_rejects_and_metrics(spark, data_dir, tmp_path):
     for fact in ("enrollment", "conduct", "finance"):
         assert metrics["rows_loaded", f"fact_{fact}"] == wh.read(f"fact_{fact}").count()
     assert wh.read("load_rejects").count() == sum(v for (m, _), v in metrics.items() if m == "rows_refused") > 0
+
+
+def small_bundle(spark, **more):
+    """Two students with one grade each; rows are made up for the test."""
+    return bundle(spark, course=COURSES, term=TERMS, student=[{"student_id": s} for s in ("S1", "S2")],
+                  enrollment=[enrolled(1, "S1", "A", "T1"), enrolled(2, "S2", "B", "T2")],
+                  grade=[{"grade_id": i, "enrollment_id": i, "total": D("7.00")} for i in (1, 2)], **more)
+
+
+def test_a_full_load_takes_feeds_without_rows(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.full_load(spark, small_bundle(spark), wh, f"{tmp_path}/zones", enforce_gate=False)
+    assert (wh.read("fact_grade").count(), wh.read("fact_finance").count()) == (2, 0)
+
+
+def test_a_first_load_writes_its_facts_once(spark, tmp_path):
+    wh, s, log = Warehouse(spark, f"{tmp_path}/warehouse"), Star(small_bundle(spark)), jobs.RunLog("r")
+    jobs.load_dimensions(wh, jobs.dimension_batches(s), dt.date(2025, 1, 1), log)
+    jobs.load_facts(wh, {"fact_grade": s.grade_facts}, log)
+    assert not (tmp_path / "warehouse" / "_staging").exists()
+    jobs.load_facts(wh, {"fact_grade": s.grade_facts}, log)
+    assert sorted(r.student_id for r in wh.read("fact_grade").collect()) == ["S1", "S2"]
