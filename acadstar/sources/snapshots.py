@@ -96,29 +96,21 @@ def read_snapshot(spark: SparkSession, zone_root: str, tables, run_id: str | Non
 def roundtrip_report(written: dict[str, DataFrame], read_back: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows written, rows read and whether both are the same multiset with the same schema.
 
-    Multiset equality is tested with `exceptAll` both ways, a distributed set
-    difference, so no table is brought to the driver."""
+    Equal rows of both sides meet in one group, where their numbers must
+    agree. So each side is shuffled once, and no table is brought to the driver."""
     parts = []
     for name, w in written.items():
         w, r = w.drop(*ARRIVAL), read_back[name].drop(*ARRIVAL)
         same_schema = [(f.name, f.dataType) for f in w.schema] == [(f.name, f.dataType) for f in r.schema]
-        nw = w.agg(F.count(F.lit(1)).cast("long").alias("n"))
-        nr = r.agg(F.count(F.lit(1)).cast("long").alias("n"))
-        if same_schema:
-            diff = w.exceptAll(r).unionAll(r.exceptAll(w)).agg(F.count(F.lit(1)).alias("d"))
-        else:
-            diff = w.sparkSession.createDataFrame([(1,)], "d long")
-        stacked = (nw.select(F.col("n").alias("rows_written"), F.lit(None).cast("long").alias("rows_read"),
-                             F.lit(None).cast("long").alias("d"))
-                   .unionByName(nr.select(F.lit(None).cast("long").alias("rows_written"),
-                                          F.col("n").alias("rows_read"), F.lit(None).cast("long").alias("d")))
-                   .unionByName(diff.select(F.lit(None).cast("long").alias("rows_written"),
-                                            F.lit(None).cast("long").alias("rows_read"),
-                                            F.col("d").cast("long").alias("d"))))
-        parts.append(stacked.agg(F.max("rows_written").alias("rows_written"), F.max("rows_read").alias("rows_read"),
-                                 F.max("d").alias("d")).select(
-            F.lit(name).alias("table_name"), "rows_written", "rows_read",
-            (F.col("d") == 0).alias("identical")))
+        sides = [df.select(*(df.columns if same_schema else []), F.lit(a).alias("_written"), F.lit(b).alias("_read"))
+                 for df, a, b in ((w, 1, 0), (r, 0, 1))]
+        rows = sides[0].unionAll(sides[1]).groupBy(*(w.columns if same_schema else [])).agg(
+            F.sum("_written").alias("_written"), F.sum("_read").alias("_read"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        equal = F.count_if(F.col("_written") != F.col("_read")) == 0
+        parts.append(rows.agg(total("_written").alias("rows_written"), total("_read").alias("rows_read"),
+                              (equal & F.lit(same_schema)).alias("identical"))
+                     .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
