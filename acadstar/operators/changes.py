@@ -1,8 +1,9 @@
 """What changed in a table between two runs, matched by its first column.
 
-Rows are first compared by two hashes, so only keys and hashes are shuffled;
-whole rows are fetched for the keys that differ. Both hashes take in which
-fields are NULL, as a hash by itself passes over them.
+Rows are first compared by two hashes, so only keys and hashes are shuffled.
+The keys that differ are stored; whole rows are fetched for those that both
+runs have, and without a shuffle unless there are very many. Both hashes take
+in which fields are NULL, as a hash by itself passes over them.
 """
 
 from __future__ import annotations
@@ -12,9 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acadstar.session import materialize
 from acadstar.sources.snapshots import read_snapshot
 from acadstar.sources.tables import drop_arrival
 
+# Keys that every task can hold beside its own work.
+BROADCAST_KEYS = 500_000
+
 
 def table_changes(name: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """table_name, row_key, change ('added', 'removed' or 'changed') and changed_columns of every key that differs."""
@@ -25,14 +30,18 @@ def table_changes(name: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
         return rows.select(F.col(key).alias("key"), F.struct(*[
             F.xxhash64(F.lit(salt), *later.columns, *nulls).alias(f"h{salt}") for salt in (1, 2)]).alias(side))
 
-    both = hashed(earlier, "old").join(hashed(later, "new"), "key", "full_outer").where("NOT old <=> new")
-    moved = both.where("old IS NULL OR new IS NULL").select(
-        "key", F.when(F.col("old").isNull(), "added").otherwise("removed").alias("change"),
-        F.array().cast("array<string>").alias("changed_columns"))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    found = materialize(hashed(earlier, "old").join(hashed(later, "new"), "key", "full_outer").where("NOT old <=> new")
+                        .select("key", kind.alias("change")), f"changes-{name}")
+    moved = found.where("change <> 'changed'").withColumn("changed_columns", F.array().cast("array<string>"))
+    both = found.where("change = 'changed'")
+    if both.count() <= BROADCAST_KEYS:
+        both = F.broadcast(both)
     rows = lambda table, side: table.select(F.col(key).alias("key"), F.struct(*later.columns).alias(side))
-    altered = (both.where("old IS NOT NULL AND new IS NOT NULL").select("key")
-               .join(rows(earlier, "old"), "key").join(rows(later, "new"), "key")
-               .select("key", F.lit("changed").alias("change"), F.array_compact(F.array(*[
+    old, new = (rows(table, side).join(both.select("key"), "key", "left_semi")
+                for table, side in ((earlier, "old"), (later, "new")))
+    altered = (both.join(old, "key").join(new, "key")
+               .select("key", "change", F.array_compact(F.array(*[
                    F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in rest])).alias("changed_columns")))
     return moved.unionByName(altered).select(
         F.lit(name).alias("table_name"), F.col("key").cast("string").alias("row_key"), "change", "changed_columns")
