@@ -3,8 +3,10 @@
 import pytest
 
 from acadstar.operators.changes import table_changes
+from acadstar.operators.star import Star
+from acadstar.operators.transcript import standing_to_date
 from acadstar.sources.snapshots import roundtrip_report
-from tests.helpers import frame
+from tests.helpers import bundle, frame
 
 
 @pytest.fixture
@@ -35,3 +37,8 @@ def test_rows_that_did_not_change_are_not_shuffled_whole(spark, large_tables):
     assert [r.row_key for r in changes.collect()] == ["A"]
     joins = [line for line in plan(changes).splitlines() if "LeftSemi" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_the_past_of_every_term_is_not_shuffled(spark, large_tables):
+    after_widening = plan(standing_to_date(Star(bundle(spark)))).split("Generate explode")
+    assert len(after_widening) == 2 and "Exchange" not in after_widening[0]
