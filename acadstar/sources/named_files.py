@@ -4,7 +4,8 @@
     rows.write.format("named_files").mode("append").save(folder)
 
 Each row has a file_name and a text, and becomes one line of that file. The
-caller brings a file's rows together in one partition, in their order. Tasks
+caller brings a file's rows together in one partition, in their order. With
+the option `join`, a text is the path of a file whose content is added. Tasks
 write beside each other into a working folder; only when all have succeeded
 do the files appear under their names. A failed or repeated task leaves
 nothing behind, and an existing file is never replaced.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,8 +42,9 @@ class Written(WriterCommitMessage):
 
 
 class NamedFilesWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, join: bool = False):
         self.folder = folder
+        self.join = join
         self.working = f"_writing-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
@@ -58,7 +61,12 @@ class NamedFilesWriter(DataSourceArrowWriter):
                         name, path = file_name, f"{root}/{self.working}/{uuid.uuid4().hex}"
                         out = target.open_output_stream(path)
                         files.append((name, path))
-                    out.write(f"{text}\n".encode())
+                    if self.join:
+                        source, piece = open_folder(text)
+                        with source.open_input_stream(piece) as content:
+                            shutil.copyfileobj(content, out, 1 << 20)
+                    else:
+                        out.write(f"{text}\n".encode())
         finally:
             if out:
                 out.close()
@@ -97,4 +105,4 @@ class NamedFiles(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> NamedFilesWriter:
         if overwrite:
             raise ValueError("named_files only adds files; write with mode('append')")
-        return NamedFilesWriter(self.options["path"])
+        return NamedFilesWriter(self.options["path"], self.options.get("join") == "true")

@@ -5,20 +5,22 @@ Conduct rows become CSV files with a header, finance records JSON envelopes
 what was written; like the feeds' own, files of all terms have 'all' in their
 name and are passed over there.
 
-A file is written by one task, so the file of all terms takes as long as one
-task needs for the whole table. Its rows stream through; none are held.
+All tasks sort and write pieces of the files. Then one task for each file
+copies its pieces one after another, so that none sorts or holds a whole file.
 """
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acadstar.policy import DEFAULT_POLICY, Policy
+from acadstar.session import run_dir
 from acadstar.sources.feeds import CONDUCT_COLUMNS, FINANCE_FIELDS
-from acadstar.sources.named_files import NamedFiles
+from acadstar.sources.named_files import NamedFiles, open_folder
 
-HEAD, RECORD, TAIL = range(3)
+HEAD, FIRST, RECORD, TAIL = range(4)
 KEY = ("term_id", "student_id")
 
 
@@ -45,10 +47,17 @@ def summarised(rows: DataFrame, kind: str, all_name: str, policy: Policy) -> Dat
 
 def save(lines: DataFrame, folder: str) -> None:
     """Write lines (file_name, part, key and text) in the order of part and key."""
-    lines.sparkSession.dataSource.register(NamedFiles)
+    spark, pieces = lines.sparkSession, run_dir(lines.sparkSession, "file-pieces")
+    spark.dataSource.register(NamedFiles)
     order = ["file_name", "part", *KEY]
-    (lines.repartition("file_name").sortWithinPartitions(*order).select("file_name", "text")
-     .write.format("named_files").mode("append").save(folder))
+    piece = F.format_string("%08d-%s", F.spark_partition_id(), "file_name")
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order).select(piece.alias("file_name"), "text")
+     .write.format("named_files").mode("append").save(pieces))
+    files, root = open_folder(pieces)
+    names = [f.base_name for f in files.get_file_info(fs.FileSelector(root, allow_not_found=True))]
+    (spark.createDataFrame([(n.split("-", 1)[1], f"{pieces}/{n}") for n in names], "file_name string, text string")
+     .repartition("file_name").sortWithinPartitions("file_name", "text")
+     .write.format("named_files").option("join", "true").mode("append").save(folder))
 
 
 def export_conduct(conduct: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -71,12 +80,15 @@ def export_finance(finance: DataFrame, folder: str, policy: Policy = DEFAULT_POL
     heads = files.select("file_name", F.lit(HEAD).alias("part"), *nothing,
                          F.concat(F.lit('{"metadata": '), metadata, F.lit(', "data": [')).alias("text"))
     tails = files.select("file_name", F.lit(TAIL).alias("part"), *nothing, F.lit("]}").alias("text"))
-    records = rows.select("file_name", F.lit(RECORD).alias("part"), *KEY, F.to_json(F.struct(*FINANCE_FIELDS)).alias("text"))
-    # Every record but the first, which follows the head, starts with a comma.
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy("part", *KEY))
-    lines = heads.unionByName(records).unionByName(tails).repartition("file_name").withColumn("place", place)
-    save(lines.withColumn("text", F.when((F.col("part") == RECORD) & (F.col("place") > 2), F.concat(F.lit(","), F.col("text")))
-                          .otherwise(F.col("text"))), folder)
+    records = rows.select("file_name", *KEY, F.to_json(F.struct(*FINANCE_FIELDS)).alias("text"))
+    # Every record but the first, which follows the head, starts with a comma. Only copies of the first are numbered.
+    row = F.struct(*KEY, "text")
+    records = records.join(F.broadcast(records.groupBy("file_name").agg(F.min(row).alias("least"))), "file_name")
+    copy = F.row_number().over(Window.partitionBy("file_name").orderBy("text"))
+    first = records.where(row.eqNullSafe(F.col("least"))).withColumn("part", F.when(copy == 1, FIRST).otherwise(RECORD))
+    records = first.unionByName(records.where(~row.eqNullSafe(F.col("least"))).withColumn("part", F.lit(RECORD)))
+    text = F.when(F.col("part") == RECORD, F.concat(F.lit(","), F.col("text"))).otherwise(F.col("text"))
+    save(heads.unionByName(records.select("file_name", "part", *KEY, text.alias("text"))).unionByName(tails), folder)
     return files
 
 

@@ -1,9 +1,12 @@
 """Feed files: standard CSV by hand, exported files read back, and the portal's answers replayed."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from acadstar.session import shared_dir
 from acadstar.sources import feeds, portal, term_files
 from acadstar.sources.named_files import NamedFiles
 from tests.helpers import frame
@@ -50,6 +53,20 @@ def test_exported_files_read_back_as_written(spark, tmp_path):
     assert envelope["metadata"] == {"term_id": "HK1-2023-24", "record_count": 3, "includes_hk3": False}
 
 
+def test_a_large_file_is_sorted_in_pieces(spark, tmp_path):
+    pieces = lambda: set(Path(re.sub("^file:/+", "/", shared_dir(spark))).glob("acadstar/file-pieces-*/*taichinh_all.json"))
+    earlier, students = pieces(), [f"S{i:03}" for i in range(200)]
+    finance = frame(spark, "finance", [{"student_id": s, "term_id": "HK1-2023-24"} for s in [*students[::-1], "S000"]])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        term_files.export_finance(finance, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(pieces() - earlier) > 1
+    written = json.loads((tmp_path / "out" / "taichinh_all.json").read_text())
+    assert [r["student_id"] for r in written["data"]] == ["S000", *students]
+
+
 def test_a_refused_write_leaves_files_as_they_were(spark, tmp_path):
     (tmp_path / "a.txt").write_text("old")
     spark.dataSource.register(NamedFiles)
