@@ -97,3 +97,10 @@ def test_a_first_load_writes_its_facts_once(spark, tmp_path):
     assert not (tmp_path / "warehouse" / "_staging").exists()
     jobs.load_facts(wh, {"fact_grade": s.grade_facts}, log)
     assert sorted(r.student_id for r in wh.read("fact_grade").collect()) == ["S1", "S2"]
+
+
+def test_a_full_load_goes_on_from_its_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_load_from", lambda spark, given, *rest: given)
+    given = jobs.full_load(spark, bundle(spark, grade=[{"grade_id": 1}]), None, str(tmp_path), run_id="run")
+    assert [r.grade_id for r in given["grade"].collect()] == [1]
+    assert given["grade"].inputFiles() and all("raw/grade/run_id=run" in f for f in given["grade"].inputFiles())
