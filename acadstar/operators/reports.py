@@ -337,10 +337,10 @@ FROM rated ORDER BY fail_pct DESC, course_name LIMIT 5
 """
 
 
-def hardest_courses(s: Star, top: int = 5, min_attempts: int = 20) -> DataFrame:
+def hardest_courses(s: Star, top: int = 5, min_attempts: int = 20, grade_facts: DataFrame | None = None) -> DataFrame:
     """Top course names by fail percentage among names with enough graded attempts."""
     names = s.courses.select("course_id", "course_name")
-    g = s.grade_facts.filter(F.col("total").isNotNull()).join(names, "course_id")
+    g = (grade_facts if grade_facts is not None else s.grade_facts).filter(F.col("total").isNotNull()).join(names, "course_id")
     agg = g.groupBy("course_name").agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("passed")).alias("_f"))
     agg = agg.filter(F.col("_n") >= min_attempts).select(
         "course_name", ratio(F.col("_f") * 100, "_n", 1, "decimal(4,1)").alias("fail_pct"))

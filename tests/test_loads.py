@@ -104,3 +104,16 @@ def test_a_full_load_goes_on_from_its_snapshot(spark, tmp_path, monkeypatch):
     given = jobs.full_load(spark, bundle(spark, grade=[{"grade_id": 1}]), None, str(tmp_path), run_id="run")
     assert [r.grade_id for r in given["grade"].collect()] == [1]
     assert given["grade"].inputFiles() and all("raw/grade/run_id=run" in f for f in given["grade"].inputFiles())
+
+
+def test_the_weekly_report_takes_grades_from_the_warehouse(spark, tmp_path):
+    """Twenty made-up students with one failed grade each; the tables given to the refresh have no grades."""
+    ids = [f"S{i}" for i in range(20)]
+    b = bundle(spark, course=COURSES, term=TERMS, student=[{"student_id": s, "status": "active"} for s in ids],
+               enrollment=[enrolled(i, s, "A", "T1") for i, s in enumerate(ids)],
+               grade=[{"grade_id": i, "enrollment_id": i, "total": D("2.00")} for i in range(20)])
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.full_load(spark, b, wh, f"{tmp_path}/zones", enforce_gate=False, as_of=dt.date(2025, 1, 1))
+    later = b.replace(grade=frame(spark, "grade", []))
+    _, _, hardest = jobs.weekly_refresh(wh, b["student"].select("student_id", "status"), dt.date(2025, 6, 1), Star(later))
+    assert [tuple(r) for r in hardest.collect()] == [(1, "a", D("100.0"))]
