@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acadstar.llm.text import byte_steps, mix, word_hashes
+from acadstar.llm.text import HASHED_BYTES, byte_steps, mix, word_hashes
 
 LABELLED_DOCS = 15_000
 POOL_DOCS = 5_000
@@ -42,7 +42,7 @@ _KINDS = [np.isin(np.arange(256), list(s)) for s in (
 
 def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, all their feature numbers below WIDTH, and where each row's begin."""
-    for at, data, offsets in byte_steps(texts):
+    for at, data, offsets in byte_steps(texts, HASHED_BYTES):
         n = len(offsets) - 1
         hashes, before = word_hashes(_WORDS[data], offsets)
         row = np.repeat(np.arange(n), np.diff(before))

@@ -20,8 +20,10 @@ WORD_CHAR = r"[^ \x09-\x0D]"
 SHINGLE_WORDS = 5
 # Bytes of letters, for bytes.translate: a-z and all beyond ASCII stay, A-Z are lower-cased, the rest are spaces.
 LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-# Text bytes hashed at a time: keeps the 8-byte temporaries of one step near 16 MB.
+# Text bytes worked on at a time.
 STEP_BYTES = 2_000_000
+# The same where words are hashed, with several 8-byte temporaries for each byte: keeps each of them near 4 MB.
+HASHED_BYTES = 500_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -53,7 +55,7 @@ def _place_values(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and their inverses, at least n of each."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * STEP_BYTES)
+        size = max(n, 2 * HASHED_BYTES)
         made = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             steps = np.full(size, base, np.uint64)
@@ -70,8 +72,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def byte_steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about STEP_BYTES: first row, their bytes, and row offsets from 0."""
+def byte_steps(texts: pa.Array, size: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about `size` bytes: first row, their bytes, and row offsets from 0."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -79,7 +81,7 @@ def byte_steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
 
@@ -107,7 +109,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     four words has its whole word sequence as its one shingle; a text without
     words has none.
     """
-    for at, data, offsets in byte_steps(texts):
+    for at, data, offsets in byte_steps(texts, HASHED_BYTES):
         hashes, before = word_hashes(data, offsets)
         n = len(hashes)
         windows = np.zeros(max(0, n - SHINGLE_WORDS + 1), np.uint64)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from acadstar.llm import cotraining, host_rules, lattice_lm
@@ -94,3 +95,9 @@ def test_a_soft_failure_counts_by_the_record_of_its_host(spark):
 
     assert stay(2, 30, 30) == {0}
     assert stay(5, 6, 7) == set()
+
+
+def test_texts_are_hashed_in_small_runs():
+    """Each byte takes several 8-byte temporaries while its word is hashed."""
+    runs = list(cotraining.text_features(pa.array(["word " * 50_000] * 8)))
+    assert [at for at, _, _ in runs] == [0, 2, 4, 6] and len({tuple(numbers) for _, numbers, _ in runs}) == 1
